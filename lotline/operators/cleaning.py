@@ -20,19 +20,10 @@ def nullify_non_finite(df: DataFrame, cols=AREA_AND_PRICE) -> DataFrame:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """One row per sale Id, with non-finite numbers as null and no arrival time.
 
-    Rows sharing an Id are copies of one sale. The de-duplication is an aggregate on Id, so
-    Spark combines copies map-side before the shuffle; no single Id can hold many rows.
-    The surviving copy is the one recorded first, which makes reruns give identical rows.
+    Rows sharing an Id are copies of one sale, so a distinct over the sale columns leaves one
+    row per Id. It runs as a hash aggregate that combines copies map-side before the shuffle.
     """
-    keep = [c for c in SALE_NAMES if c != "Id"]
-    first = F.min(F.struct(F.col("recorded_at"), *[F.col(c) for c in keep])).alias("r")
-    deduped = raw.groupBy("Id").agg(first).select("Id", *[F.col(f"r.{c}").alias(c) for c in keep])
-    return nullify_non_finite(deduped)
-
-
-def clean_sales_in_batch(raw: DataFrame) -> DataFrame:
-    """Clean a batch of raw records the same way, for the streaming merge."""
-    return clean_sales(raw)
+    return nullify_non_finite(raw.select(*SALE_NAMES).distinct())
 
 
 def band_sales(clean: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ INVALID_INTEGER = "invalid_integer"
 
 
 def first_copy(requests: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per request id: the earliest received copy, with its arrival time."""
-    first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in fields])).alias("r")
-    return (requests.groupBy("request_id").agg(first)
-            .select("request_id", *[F.col(f"r.{c}").alias(c) for c in fields],
-                    F.col("r.received_at").alias("received_at")))
+    """One row per request id with the earliest arrival time among its copies.
+
+    Rows sharing a request id are copies with equal fields, so grouping on the id and the
+    fields gives one row per id. The grouping is a hash aggregate that combines copies
+    map-side before the shuffle.
+    """
+    return (requests.groupBy("request_id", *fields)
+            .agg(F.min("received_at").alias("received_at")))
 
 
 QUOTE_FIELDS = ["Neighborhood", "Cluster", "OverallQual", "LotArea", "run_price_comparison"]
@@ -55,28 +58,33 @@ APPRAISAL_FIELDS = list(schemas.APPRAISAL_FIELDS)
 
 
 def appraisal_checks(requests: DataFrame) -> DataFrame:
-    """Row-level checks of detailed requests: seven typed fields and the first failing field."""
-    num = {c: parsing.parse_number_text(F.col(c))
-           for c in ["LotArea", "GrLivArea", "TotalBsmtSF", "TotalBath"]}
-    qual = parsing.truncate_to_int(parsing.parse_number_text(F.col("OverallQual")))
-    age = parsing.truncate_to_int(parsing.parse_number_text(F.col("AgeSold")))
-    typed = {
-        "Neighborhood": F.col("Neighborhood"),
-        "LotArea": F.when(num["LotArea"] > 0, num["LotArea"]),
-        "OverallQual": F.when(qual >= 0, qual),
-        "GrLivArea": F.when(num["GrLivArea"] > 0, num["GrLivArea"]),
-        "TotalBsmtSF": F.when(num["TotalBsmtSF"] >= 0, num["TotalBsmtSF"]),
-        "TotalBath": F.when(num["TotalBath"] >= 0, num["TotalBath"]),
-        "AgeSold": F.when(age >= 0, age),
-    }
+    """Row-level checks of detailed requests: seven typed fields and the first failing field.
+
+    Parsing, range checks and the error are computed in stages, each referring to the columns
+    of the previous one, so every text is parsed once.
+    """
+    numeric = ["LotArea", "OverallQual", "GrLivArea", "TotalBsmtSF", "TotalBath", "AgeSold"]
+    trimmed = requests.withColumns(
+        {f"_x_{c}": F.when(F.col(c).rlike(parsing.NUMBER_TEXT),
+                           F.regexp_replace(F.col(c), r"^\s+|\s+$", "").try_cast("double"))
+         for c in numeric})
+    parsed = trimmed.withColumns({f"_p_{c}": parsing.finite_or_null(F.col(f"_x_{c}"))
+                                  for c in numeric})
+    whole = parsed.withColumns({f"_p_{c}": parsing.truncate_to_int(F.col(f"_p_{c}"))
+                                for c in ["OverallQual", "AgeSold"]})
+    positive = {"LotArea", "GrLivArea"}
+    typed = whole.withColumns(
+        {f"_t_{c}": (F.when(F.col(f"_p_{c}") > 0, F.col(f"_p_{c}")) if c in positive
+                     else F.when(F.col(f"_p_{c}") >= 0, F.col(f"_p_{c}")))
+         for c in numeric})
+    typed = typed.withColumn("_t_Neighborhood", F.col("Neighborhood"))
     missing = F.lit(False)
     for c in APPRAISAL_FIELDS:
         missing = missing | F.col(c).isNull()
     error = F.when(missing, F.lit(MISSING))
     for c in APPRAISAL_FIELDS:
-        error = error.when(typed[c].isNull(), F.lit(f"invalid_{c}"))
-    checked = requests.withColumns({f"_t_{c}": typed[c] for c in APPRAISAL_FIELDS})
-    checked = checked.withColumn("error", error.otherwise(F.lit(None).cast("string")))
+        error = error.when(F.col(f"_t_{c}").isNull(), F.lit(f"invalid_{c}"))
+    checked = typed.withColumn("error", error.otherwise(F.lit(None).cast("string")))
     ok = F.col("error").isNull()
     return checked.select(
         "request_id",
@@ -89,14 +97,21 @@ def validate_appraisal_requests(requests: DataFrame) -> DataFrame:
     return appraisal_checks(first_copy(requests, APPRAISAL_FIELDS))
 
 
-def quarantine(requests: DataFrame, validated: DataFrame, kind: str) -> DataFrame:
-    """Invalid requests with their raw fields and reason, earliest arrival of their copies."""
+def quarantine(requests: DataFrame, kind: str) -> DataFrame:
+    """Invalid requests with their raw fields and reason, earliest arrival of their copies.
+
+    The raw fields travel through validation as one JSON text, so each request is validated
+    once and no join back to the raw rows is needed.
+    """
     raw_fields = [c for c in requests.columns if c not in ("request_id", "received_at")]
-    firsts = first_copy(requests, raw_fields)
-    bad = validated.where(F.col("error").isNotNull()).select("request_id", "error")
-    return (firsts.join(bad, "request_id")
-            .select(F.lit(kind).alias("kind"), "request_id", "error", "received_at",
-                    F.to_json(F.struct(*[F.col(c) for c in raw_fields])).alias("raw_fields")))
+    checks = quote_checks if kind == "quote" else appraisal_checks
+    firsts = first_copy(requests, raw_fields).withColumn(
+        "_raw", F.to_json(F.struct(*[F.col(c) for c in raw_fields])))
+    validated = checks(firsts.withColumn("received_at", F.struct("received_at", "_raw")))
+    return (validated.where(F.col("error").isNotNull())
+            .select(F.lit(kind).alias("kind"), "request_id", "error",
+                    F.col("received_at.received_at").alias("received_at"),
+                    F.col("received_at._raw").alias("raw_fields")))
 
 
 def outcome_counts(validated: DataFrame, kind: str) -> DataFrame:
