@@ -55,7 +55,16 @@ def mismatches(got: list[dict], want: list[dict], key: list[str], rel: float = 1
         return [f"columns differ: {sorted(got[0])} vs {sorted(want[0])}"]
     if len(got) != len(want):
         problems.append(f"row counts differ: {len(got)} vs {len(want)}")
-    kf = (lambda r: tuple(r[k] for k in key)) if key else (lambda r: repr(sorted(r.items())))
+    if not key:
+        order = sorted(got, key=repr), sorted(want, key=repr)
+        for i, (a, b) in enumerate(zip(*order)):
+            if not _close(a, b, rel):
+                problems.append(f"row {i}: spark {a} vs duckdb {b}")
+        return problems[:limit]
+
+    def kf(r):
+        return tuple(r[k] for k in key)
+
     g = {kf(r): r for r in got}
     w = {kf(r): r for r in want}
     for k in sorted(set(g) | set(w), key=repr):
