@@ -21,7 +21,6 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _outputs(stage) -> list[str]:
@@ -80,7 +79,7 @@ class MedianImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParam
         values = ["" if row[c] is None else repr(float(row[c])) for c in cols]
         model = MedianImputerModel(inputCols=cols, values=values)
         if self.isSet(self.outputCols):
-            model.setOutputCols(self.getOutputCols())
+            model._set(outputCols=self.getOutputCols())
         return model
 
 
@@ -140,7 +139,7 @@ class ModeImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParamsR
         values = ["\x00" if found.get(c) is None else found[c] for c in cols]
         model = ModeImputerModel(inputCols=cols, values=values)
         if self.isSet(self.outputCols):
-            model.setOutputCols(self.getOutputCols())
+            model._set(outputCols=self.getOutputCols())
         return model
 
 
@@ -188,7 +187,7 @@ class CenteredScaler(Estimator, HasInputCols, HasOutputCols, _ScaleStats,
         sds = [float(row[f"s{i}"] or 0.0) for i in range(len(cols))]
         model = CenteredScalerModel(inputCols=cols, means=means, sds=sds)
         if self.isSet(self.outputCols):
-            model.setOutputCols(self.getOutputCols())
+            model._set(outputCols=self.getOutputCols())
         return model
 
 
@@ -223,11 +222,7 @@ class LogGuardModel(Transformer, _GuardParams, DefaultParamsReadable, DefaultPar
                                for c, flag in self.area_flags().items()})
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        df = self.transform_features(df)
-        t = self.getOrDefault(self.target)
-        if t in df.columns and self.target_logged():
-            df = df.withColumn(t, F.log1p(t))
-        return df
+        return self.transform_features(df)
 
 
 def learn_log_guards(df: DataFrame, target: str, areas: list[str]) -> LogGuardModel:
@@ -246,9 +241,20 @@ def learn_log_guards(df: DataFrame, target: str, areas: list[str]) -> LogGuardMo
                                       for i in range(len(areas))])
 
 
-def vector_to_array_col(col: str):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col(col))
+class SortKeys(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable,
+               DefaultParamsWritable):
+    """Text keys whose binary order is the numeric order of integer columns.
 
+    String indexing sorts categories as text; indexing these keys instead orders integer
+    categories numerically (2 before 10).
+    """
 
-ARRAY_OF_DOUBLE = T.ArrayType(T.DoubleType())
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({
+            o: F.lpad((F.col(c).cast("bigint") + F.lit(2 ** 31)).cast("string"), 10, "0")
+            for c, o in zip(self.getInputCols(), self.getOutputCols())})
