@@ -57,26 +57,31 @@ def validate_quote_requests(requests: DataFrame) -> DataFrame:
 APPRAISAL_FIELDS = list(schemas.APPRAISAL_FIELDS)
 
 
+MAX_DOUBLE = 1.7976931348623157e308
+
+
 def appraisal_checks(requests: DataFrame) -> DataFrame:
     """Row-level checks of detailed requests: seven typed fields and the first failing field.
 
-    Parsing, range checks and the error are computed in stages, each referring to the columns
-    of the previous one, so every text is parsed once.
+    Each field's check is one compact expression that reads its parsed number at most twice,
+    so the optimizer can inline the stages without the generated code growing out of bounds.
+    Truncated integers are checked before truncation: ``x > -1`` accepts ``-0.5`` as 0.
     """
     numeric = ["LotArea", "OverallQual", "GrLivArea", "TotalBsmtSF", "TotalBath", "AgeSold"]
-    trimmed = requests.withColumns(
+    parsed = requests.withColumns(
         {f"_x_{c}": F.when(F.col(c).rlike(parsing.NUMBER_TEXT),
                            F.regexp_replace(F.col(c), r"^\s+|\s+$", "").try_cast("double"))
          for c in numeric})
-    parsed = trimmed.withColumns({f"_p_{c}": parsing.finite_or_null(F.col(f"_x_{c}"))
-                                  for c in numeric})
-    whole = parsed.withColumns({f"_p_{c}": parsing.truncate_to_int(F.col(f"_p_{c}"))
-                                for c in ["OverallQual", "AgeSold"]})
-    positive = {"LotArea", "GrLivArea"}
-    typed = whole.withColumns(
-        {f"_t_{c}": (F.when(F.col(f"_p_{c}") > 0, F.col(f"_p_{c}")) if c in positive
-                     else F.when(F.col(f"_p_{c}") >= 0, F.col(f"_p_{c}")))
-         for c in numeric})
+    checks = {}
+    for c in numeric:
+        x = F.col(f"_x_{c}")
+        if c in ("LotArea", "GrLivArea"):
+            checks[c] = F.when((x > 0) & (x <= MAX_DOUBLE), x)
+        elif c in ("OverallQual", "AgeSold"):
+            checks[c] = F.when((x > -1) & (x < parsing.INT32_MAX + 1), x.cast("int"))
+        else:
+            checks[c] = F.when((x >= 0) & (x <= MAX_DOUBLE), x)
+    typed = parsed.withColumns({f"_t_{c}": e for c, e in checks.items()})
     typed = typed.withColumn("_t_Neighborhood", F.col("Neighborhood"))
     missing = F.lit(False)
     for c in APPRAISAL_FIELDS:

@@ -417,21 +417,24 @@ def train_valuation_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_parquet_table(spark, art.metrics, METRICS_SCHEMA)
 
 
-def value_quotes(spark: SparkSession, quotes: DataFrame, art: Artifacts) -> DataFrame:
-    """Nested answers of raw quote requests from the published training artifacts."""
-    snap = storage.read_snapshot(spark, art.snapshot)
-    serving = cleaning.serving_rows(snap)
-    lots = (storage.read_lookup(spark, art.segment_lots, T.DoubleType())
-            .select(F.col("key").alias(SEGMENT), F.col("value").alias("mean_lot_area")))
-    model = load_model(spark, art.simple)
-
+def simple_predictor(model: PipelineModel):
+    """A function from resolved requests to ``request_id, predicted_price``."""
     def predict(resolved: DataFrame) -> DataFrame:
         rows = resolved.select("request_id", F.col("segment_key").alias(SEGMENT),
                                F.col("lot_area_used").alias("LotArea"),
                                F.col("quality").alias("OverallQual"))
         return (models.score_simple(model, rows)
                 .select("request_id", F.col("predicted").alias("predicted_price")))
+    return predict
 
+
+def value_quotes(spark: SparkSession, quotes: DataFrame, art: Artifacts) -> DataFrame:
+    """Nested answers of raw quote requests from the published training artifacts."""
+    snap = storage.read_snapshot(spark, art.snapshot)
+    serving = cleaning.serving_rows(snap)
+    lots = (storage.read_lookup(spark, art.segment_lots, T.DoubleType())
+            .select(F.col("key").alias(SEGMENT), F.col("value").alias("mean_lot_area")))
+    predict = simple_predictor(load_model(spark, art.simple))
     validated = validation.validate_quote_requests(quotes)
     return valuation.build_report(validated, snap, serving, lots, predict=predict)
 
