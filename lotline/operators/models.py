@@ -57,10 +57,14 @@ def boosted_trees(label: str, trees: int = TREES, depth: int = DEPTH, rate: floa
 
 
 def one_hot(col: str, out: str) -> list:
-    """Indicators over the categories seen when fitting, sorted; an unseen value gives zeros."""
+    """Indicators over the categories seen when fitting, sorted; an unseen value gives zeros.
+
+    The indexer maps unseen and null values to one extra index after the seen categories;
+    dropping the encoder's last slot drops exactly that index, which leaves all zeros.
+    """
     return [StringIndexer(inputCol=col, outputCol=f"_{out}_idx", handleInvalid="keep",
                           stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=[f"_{out}_idx"], outputCols=[out], handleInvalid="keep",
+            OneHotEncoder(inputCols=[f"_{out}_idx"], outputCols=[out], handleInvalid="error",
                           dropLast=True)]
 
 

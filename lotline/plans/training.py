@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lotline.operators import (cleaning, comparables, evaluation, models, preprocessing,
                                profiles, validation)
 from lotline.plans import common, valuation
+from lotline.plans import sales as _sales
 from lotline.session import checkpoint_root, shared_path
 from lotline.sources import schemas, storage, tables, versioned
 
@@ -462,3 +463,109 @@ def value_appraisal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_path(spark, "responses", "appraisal_valuations")
     storage.write_json_documents(answers, root)
     return storage.read_json_documents(spark, root, schemas.APPRAISAL_RESPONSE)
+
+
+# DuckDB statements of the exact preprocessing results.
+_HASH = "('0x' || substr(md5('42:' || CAST(Id AS VARCHAR)), 1, 8))::BIGINT"
+_NUMERIC = models.ADVANCED_NUMERIC
+
+_LOG_ROWS_SQL = _sales.ADVANCED_ROWS_SQL + """,
+guards AS (
+  SELECT coalesce(bool_and(coalesce(SalePrice > 0, false)), true) AS target_logged,
+         coalesce(min(LotArea) >= 0, true) AS lot_logged,
+         coalesce(min(GrLivArea) >= 0, true) AS liv_logged,
+         coalesce(min(TotalBsmtSF) >= 0, true) AS bsmt_logged
+  FROM advanced_rows
+),
+log_rows AS (
+  SELECT a.Id, a.Neighborhood,
+    CASE WHEN g.lot_logged THEN ln(1 + a.LotArea) ELSE a.LotArea END AS LotArea,
+    a.OverallQual,
+    CASE WHEN g.liv_logged THEN ln(1 + a.GrLivArea) ELSE a.GrLivArea END AS GrLivArea,
+    CASE WHEN g.bsmt_logged THEN ln(1 + a.TotalBsmtSF) ELSE a.TotalBsmtSF END AS TotalBsmtSF,
+    a.TotalBath, a.AgeSold,
+    CASE WHEN g.target_logged THEN ln(1 + a.SalePrice) ELSE a.SalePrice END AS SalePrice,
+    """ + _HASH.replace("Id", "a.Id") + """ < 858993459.2 AS held_out
+  FROM advanced_rows a, guards g
+),
+fill AS (
+  SELECT """ + ", ".join(f"median({c}) AS m_{c}" for c in _NUMERIC) + """
+  FROM log_rows WHERE NOT held_out
+),
+filled AS (
+  SELECT l.*, """ + ", ".join(f"coalesce(CAST(l.{c} AS DOUBLE), f.m_{c}) AS f_{c}"
+                              for c in _NUMERIC) + """
+  FROM log_rows l, fill f
+),
+scale AS (
+  SELECT """ + ", ".join(f"avg(f_{c}) AS mu_{c}, stddev_pop(f_{c}) AS sd_{c}"
+                         for c in _NUMERIC) + """
+  FROM filled WHERE NOT held_out
+),
+scaled AS (
+  SELECT f.*, """ + ", ".join(
+    f"(f.f_{c} - s.mu_{c}) / CASE WHEN s.sd_{c} = 0 THEN 1 ELSE s.sd_{c} END AS z_{c}"
+    for c in _NUMERIC) + """
+  FROM filled f, scale s
+),
+nb_mode AS (
+  SELECT Neighborhood FROM log_rows WHERE NOT held_out AND Neighborhood IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, Neighborhood LIMIT 1
+),
+nb_cats AS (
+  SELECT list(DISTINCT coalesce(l.Neighborhood, m.Neighborhood)
+              ORDER BY coalesce(l.Neighborhood, m.Neighborhood)) AS cats
+  FROM log_rows l LEFT JOIN nb_mode m ON true WHERE NOT l.held_out
+),
+encoded AS (
+  SELECT s.*, list_transform(c.cats, lambda k: CASE WHEN k = coalesce(s.Neighborhood, m.Neighborhood)
+                                               THEN 1.0 ELSE 0.0 END::DOUBLE) AS indicators
+  FROM scaled s LEFT JOIN nb_mode m ON true, nb_cats c
+)"""
+
+LOG_TRANSFORM_GUARDS_SQL = "WITH " + _LOG_ROWS_SQL + "\nSELECT * FROM guards"
+LOG_SCALED_TRAINING_ROWS_SQL = "WITH " + _LOG_ROWS_SQL + """
+SELECT Id, Neighborhood, LotArea, OverallQual, GrLivArea, TotalBsmtSF, TotalBath, AgeSold,
+       SalePrice FROM log_rows"""
+MEDIAN_FILL_VALUES_SQL = "WITH " + _LOG_ROWS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST(m_{c} AS DOUBLE) AS median FROM fill" for c in _NUMERIC)
+STANDARDIZE_FEATURES_SQL = "WITH " + _LOG_ROWS_SQL + "\nSELECT Id, " + ", ".join(
+    f"z_{c} AS {c}" for c in _NUMERIC) + " FROM scaled"
+CATEGORY_INDICATORS_SQL = "WITH " + _LOG_ROWS_SQL + "\nSELECT Id, indicators FROM encoded"
+ASSEMBLE_ADVANCED_FEATURES_SQL = "WITH " + _LOG_ROWS_SQL + "\nSELECT Id, [" + ", ".join(
+    f"z_{c}" for c in _NUMERIC) + """] || indicators AS features, SalePrice AS label, held_out
+FROM encoded"""
+
+MODE_FILL_VALUES_SQL = "WITH " + common.CLEAN_SALES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"(SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS mode, count(*) AS count FROM clean_sales "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+    for c in models.CLUSTER_CATEGORIES)
+
+_CAT = models.CLUSTER_CATEGORIES
+ASSEMBLE_CLUSTER_FEATURES_SQL = "WITH " + common.CLEAN_SALES_SQL + """,
+area_fill AS (SELECT median(GrLivArea) AS m_liv, median(TotalBsmtSF) AS m_bsmt FROM clean_sales),
+""" + ",\n".join(
+    f"mode_{c} AS (SELECT {c} AS v FROM clean_sales WHERE {c} IS NOT NULL GROUP BY 1 "
+    f"ORDER BY count(*) DESC, {c} LIMIT 1)" for c in _CAT) + """,
+rows AS (
+  SELECT s.Id, s.YrSold, s.MoSold, s.SalePrice,
+         coalesce(s.GrLivArea, a.m_liv) AS f_liv, coalesce(s.TotalBsmtSF, a.m_bsmt) AS f_bsmt,
+         """ + ", ".join(f"coalesce(s.{c}, (SELECT v FROM mode_{c})) AS f_{c}" for c in _CAT) + """
+  FROM clean_sales s, area_fill a
+  WHERE s.YrSold IS NOT NULL AND s.MoSold IS NOT NULL AND s.SalePrice IS NOT NULL
+),
+stats AS (
+  SELECT avg(f_liv) AS mu_liv, stddev_pop(f_liv) AS sd_liv, avg(f_bsmt) AS mu_bsmt,
+         stddev_pop(f_bsmt) AS sd_bsmt,
+         """ + ", ".join(f"list(DISTINCT f_{c} ORDER BY f_{c}) FILTER (WHERE f_{c} IS NOT NULL) "
+                         f"AS cats_{c}" for c in _CAT) + """
+  FROM rows
+)
+SELECT r.Id,
+  [(r.f_liv - s.mu_liv) / CASE WHEN s.sd_liv = 0 THEN 1 ELSE s.sd_liv END,
+   (r.f_bsmt - s.mu_bsmt) / CASE WHEN s.sd_bsmt = 0 THEN 1 ELSE s.sd_bsmt END]
+  || """ + "\n  || ".join(
+    f"list_transform(s.cats_{c}, lambda k: CASE WHEN k = r.f_{c} THEN 1.0 ELSE 0.0 END::DOUBLE)"
+    for c in _CAT) + """
+  || [CAST(r.YrSold AS DOUBLE), CAST(r.MoSold AS DOUBLE), r.SalePrice] AS features
+FROM rows r, stats s"""
