@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from lotline.operators import cleaning, comparables, profiles, report
 from lotline.plans import common
-from lotline.session import run_path
+from lotline.session import materialize, run_path
 from lotline.sources import schemas, storage, tables
 
 
 def resolved_requests(valid: DataFrame, banded: DataFrame, serving: DataFrame) -> DataFrame:
-    """Valid requests with the lot area they are valued at."""
+    """Valid requests with the lot area they are valued at (written once, read by each use)."""
     lots = comparables.resolve_lot_area(valid, profiles.segment_mean_lot(banded), serving)
-    return valid.join(lots.select("request_id", "lot_area_used"), "request_id")
+    return materialize(valid.join(lots.select("request_id", "lot_area_used"), "request_id"))
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
     banded = common.banded_sales(spark, tables_dir)
-    serving = cleaning.serving_rows(banded)
+    serving = materialize(cleaning.serving_rows(banded))
     valid = common.valid_quotes(spark, tables_dir)
     return banded, serving, valid
 
@@ -95,10 +95,11 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
     ``predict(requests)`` maps requests (with segment key and lot_area_used) to
     ``request_id, predicted_price``; without it the stand-in price is used.
     """
+    serving = materialize(serving)
     valid = validated.where(F.col("error").isNull())
-    lots = comparables.resolve_lot_area(valid, segment_lots, serving)
-    resolved = valid.join(lots.select("request_id", "segment_key", "lot_area_used"),
-                          "request_id")
+    lots = materialize(comparables.resolve_lot_area(valid, segment_lots, serving))
+    resolved = materialize(valid.join(lots.select("request_id", "segment_key", "lot_area_used"),
+                                      "request_id"))
     means = comparables.segment_mean_price(valid, serving)
     if predict is None:
         predicted = means.select("request_id", F.col("stand_in_price").alias("predicted_price"))

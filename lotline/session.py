@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _RUN_ID = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
@@ -65,3 +66,14 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A location private to this process's run, so writes never touch an earlier run's files."""
     return "/".join([checkpoint_root(spark), "lotline", "runs", _RUN_ID, *parts])
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan: the branches then read
+    the written result instead of each recomputing its scans and shuffles, and a lost executor
+    costs a re-read rather than a recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
