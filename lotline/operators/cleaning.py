@@ -17,13 +17,17 @@ def nullify_non_finite(df: DataFrame, cols=AREA_AND_PRICE) -> DataFrame:
     return df.withColumns({c: parsing.finite_or_null(F.col(c)) for c in cols})
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per sale Id, with non-finite numbers as null and no arrival time.
 
     Rows sharing an Id are copies of one sale, so a distinct over the sale columns leaves one
     row per Id. It runs as a hash aggregate that combines copies map-side before the shuffle.
+    A job that needs only some columns passes them as ``columns`` (Id is always kept): the
+    distinct then covers only those, and the scan reads only those.
     """
-    return nullify_non_finite(raw.select(*SALE_NAMES).distinct())
+    cols = SALE_NAMES if columns is None else ["Id", *[c for c in columns if c != "Id"]]
+    deduped = raw.select(*cols).distinct()
+    return nullify_non_finite(deduped, [c for c in AREA_AND_PRICE if c in cols])
 
 
 def band_sales(clean: DataFrame) -> DataFrame:
@@ -41,6 +45,9 @@ def with_segment_key(df: DataFrame) -> DataFrame:
 
 
 SERVING_REQUIRED = ("Neighborhood", "LotArea", "SalePrice", "OverallQual", "Cluster")
+# Sale columns the serving rows and the segment lookups are derived from.
+SERVING_SOURCE = ["Id", "Neighborhood", "OverallQual", "LotArea", "GrLivArea", "TotalBsmtSF",
+                  "SalePrice"]
 SERVING_COLUMNS = ("Id", "Neighborhood", "Cluster", "Neighborhood_and_Category", "OverallQual",
                    "LotArea", "GrLivArea", "TotalBsmtSF", "SalePrice")
 

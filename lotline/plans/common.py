@@ -21,8 +21,14 @@ def banded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.band_sales(clean_sales(spark, tables_dir))
 
 
+def serving_banded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banded sales with only the columns serving rows and segment lookups use."""
+    raw = tables.read_home_sales(spark, tables_dir)
+    return cleaning.band_sales(cleaning.clean_sales(raw, cleaning.SERVING_SOURCE))
+
+
 def serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.serving_rows(banded_sales(spark, tables_dir))
+    return cleaning.serving_rows(serving_banded(spark, tables_dir))
 
 
 def validated_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

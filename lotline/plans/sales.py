@@ -59,7 +59,7 @@ def advanced_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_mean_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean lot area per segment key, the default for requests without a usable lot size."""
-    return profiles.segment_mean_lot(common.banded_sales(spark, tables_dir))
+    return profiles.segment_mean_lot(common.serving_banded(spark, tables_dir))
 
 
 def segment_price_table(spark: SparkSession, tables_dir: str) -> DataFrame:

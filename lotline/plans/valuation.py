@@ -23,7 +23,7 @@ def resolved_requests(valid: DataFrame, banded: DataFrame, serving: DataFrame) -
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    banded = common.banded_sales(spark, tables_dir)
+    banded = common.serving_banded(spark, tables_dir)
     serving = materialize(cleaning.serving_rows(banded))
     valid = common.valid_quotes(spark, tables_dir)
     return banded, serving, valid
@@ -117,7 +117,7 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
 
 def valuation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested valuation answer per quote request, valid or not, at stand-in prices."""
-    banded = common.banded_sales(spark, tables_dir)
+    banded = common.serving_banded(spark, tables_dir)
     serving = cleaning.serving_rows(banded)
     return build_report(common.validated_quotes(spark, tables_dir), banded, serving,
                         profiles.segment_mean_lot(banded))
