@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -33,7 +34,8 @@ TREES = 100
 DEPTH = 5
 RATE = 0.1
 SEED = 42
-MAX_BINS = 128
+# Measured at sf0.01: 32 bins fit faster than 64 or 128 with the same held-out error.
+MAX_BINS = 32
 
 SIMPLE_NUMERIC = ["LotArea", "OverallQual"]
 SIMPLE_CATEGORY = "Neighborhood_and_Category"
@@ -53,7 +55,7 @@ def boosted_trees(label: str, trees: int = TREES, depth: int = DEPTH, rate: floa
     return GBTRegressor(featuresCol=features, labelCol=label, predictionCol="prediction",
                         lossType="squared", maxIter=trees, maxDepth=depth, stepSize=rate / 2,
                         seed=seed, maxBins=MAX_BINS, subsamplingRate=1.0,
-                        featureSubsetStrategy="all", cacheNodeIds=True, checkpointInterval=10)
+                        featureSubsetStrategy="all", cacheNodeIds=False, checkpointInterval=10)
 
 
 def one_hot(col: str, out: str) -> list:
@@ -62,9 +64,15 @@ def one_hot(col: str, out: str) -> list:
     The indexer maps unseen and null values to one extra index after the seen categories;
     dropping the encoder's last slot drops exactly that index, which leaves all zeros.
     """
-    return [StringIndexer(inputCol=col, outputCol=f"_{out}_idx", handleInvalid="keep",
+    return one_hot_many([col], [out])
+
+
+def one_hot_many(cols: list[str], outs: list[str]) -> list:
+    """:func:`one_hot` of several columns, indexed together in one pass over the data."""
+    idx = [f"_{o}_idx" for o in outs]
+    return [StringIndexer(inputCols=cols, outputCols=idx, handleInvalid="keep",
                           stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=[f"_{out}_idx"], outputCols=[out], handleInvalid="error",
+            OneHotEncoder(inputCols=idx, outputCols=outs, handleInvalid="error",
                           dropLast=True)]
 
 
@@ -128,28 +136,30 @@ def score_advanced(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def cluster_feature_model(clean: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit the clustering features: fills learned on all clean sales, the rest on the rows
     that have a sale year, month and price. Returns the fitted model and those rows."""
-    area_fill = pre.MedianImputer(inputCols=CLUSTER_AREAS,
-                                  outputCols=[f"_f_{c}" for c in CLUSTER_AREAS]).fit(clean)
-    mode_fill = pre.ModeImputer(inputCols=CLUSTER_CATEGORIES,
-                                outputCols=[f"_f_{c}" for c in CLUSTER_CATEGORIES]).fit(clean)
-    rows = clean.dropna(subset=CLUSTER_PASSTHROUGH)
-    filled = mode_fill.transform(area_fill.transform(rows))
-    key_stage = pre.SortKeys(inputCols=[f"_f_{c}" for c in INTEGER_CATEGORIES],
-                             outputCols=[f"_k_{c}" for c in INTEGER_CATEGORIES])
-    keyed = key_stage.transform(filled)
-    encode = []
-    for c in CLUSTER_CATEGORIES:
-        src = f"_k_{c}" if c in INTEGER_CATEGORIES else f"_f_{c}"
-        encode += one_hot(src, f"_oh_{c}")
-    scaled = [f"_z_{c}" for c in CLUSTER_AREAS]
-    rest = Pipeline(stages=[
-        pre.CenteredScaler(inputCols=[f"_f_{c}" for c in CLUSTER_AREAS], outputCols=scaled),
-        *encode,
-        VectorAssembler(inputCols=[*scaled, *[f"_oh_{c}" for c in CLUSTER_CATEGORIES],
-                                   *CLUSTER_PASSTHROUGH], outputCol="features"),
-    ]).fit(keyed)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        area_fill = pre.MedianImputer(inputCols=CLUSTER_AREAS,
+                                      outputCols=[f"_f_{c}" for c in CLUSTER_AREAS]).fit(clean)
+        mode_fill = pre.ModeImputer(inputCols=CLUSTER_CATEGORIES,
+                                    outputCols=[f"_f_{c}" for c in CLUSTER_CATEGORIES]).fit(clean)
+        rows = clean.dropna(subset=CLUSTER_PASSTHROUGH)
+        key_stage = pre.SortKeys(inputCols=[f"_f_{c}" for c in INTEGER_CATEGORIES],
+                                 outputCols=[f"_k_{c}" for c in INTEGER_CATEGORIES])
+        keyed = key_stage.transform(mode_fill.transform(area_fill.transform(rows)))
+        sources = [f"_k_{c}" if c in INTEGER_CATEGORIES else f"_f_{c}"
+                   for c in CLUSTER_CATEGORIES]
+        encoded = [f"_oh_{c}" for c in CLUSTER_CATEGORIES]
+        scaled = [f"_z_{c}" for c in CLUSTER_AREAS]
+        rest = Pipeline(stages=[
+            pre.CenteredScaler(inputCols=[f"_f_{c}" for c in CLUSTER_AREAS], outputCols=scaled),
+            *one_hot_many(sources, encoded),
+            VectorAssembler(inputCols=[*scaled, *encoded, *CLUSTER_PASSTHROUGH],
+                            outputCol="features"),
+        ]).fit(keyed)
+    finally:
+        clean.unpersist()
     model = PipelineModel(stages=[area_fill, mode_fill, key_stage, *rest.stages])
-    return model, rows
+    return model, clean.dropna(subset=CLUSTER_PASSTHROUGH)
 
 
 @dataclass
