@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from lotline.plans import evaluation, requests, sales, training, valuation
+from lotline.plans import evaluation, monitoring, requests, sales, training, valuation
 
 CASES = [
     (sales, "load_home_sales", ["Id"]),
@@ -42,6 +42,8 @@ CASES = [
     (evaluation, "residual_histogram", ["bin"]),
     (evaluation, "residual_density", ["point"]),
     (evaluation, "sample_predictions", ["position"]),
+    (monitoring, "segment_price_by_year", ["Neighborhood_and_Category", "YrSold"]),
+    (monitoring, "late_record_report", ["Neighborhood"]),
     (training, "log_transform_guards", []),
     (training, "log_scaled_training_rows", ["Id"]),
     (training, "median_fill_values", ["feature"]),
@@ -73,3 +75,14 @@ def test_matches_duckdb_on_odd_rows(spark, odd, module, name, key):
     got = compare.spark_rows(getattr(module, name)(spark, odd))
     want = compare.duck_rows(compare.duck(odd), getattr(module, name.upper() + "_SQL"))
     assert compare.mismatches(got, want, key) == []
+
+
+def test_late_records_do_not_depend_on_session_time_zone(spark, small):
+    want = compare.duck_rows(compare.duck(small), monitoring.LATE_RECORD_REPORT_SQL)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        got = compare.spark_rows(monitoring.late_record_report(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert compare.mismatches(got, want, ["Neighborhood"]) == []
