@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions import split
+from lotline.operators import quantiles
 
 MACHINE_EPSILON = 2.220446049250313e-16
 HIST_BINS = 30
@@ -67,7 +68,11 @@ def regression_metrics(scored: DataFrame, approximate: bool = False,
     ``predicted``. With ``approximate`` the median comes from ``percentile_approx``."""
     a, p = F.col("actual"), F.col("predicted")
     e = F.abs(a - p)
-    median = F.percentile_approx(e, 0.5, accuracy) if approximate else F.median(e)
+    if approximate:
+        median = F.percentile_approx(e, 0.5, accuracy)
+    else:
+        value = quantiles.exact_medians(scored.select(e.alias("e")), ["e"])["e"]
+        median = F.lit(value).cast("double")
     stats = scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((a - p) * (a - p)).alias("mse"),

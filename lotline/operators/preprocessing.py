@@ -22,6 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators import quantiles
+
 
 def _outputs(stage) -> list[str]:
     if stage.isSet(stage.outputCols) and stage.getOutputCols():
@@ -61,7 +63,11 @@ class MedianImputerModel(Model, HasInputCols, HasOutputCols, _Stats, DefaultPara
 
 class MedianImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParamsReadable,
                     DefaultParamsWritable):
-    """Learns each column's median over non-null values (two middle values averaged)."""
+    """Learns each column's median over non-null values (two middle values averaged).
+
+    Exact medians come from :func:`lotline.operators.quantiles.exact_medians`, which never
+    gathers a column with many distinct values in one task.
+    """
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None, approximate=False, accuracy=10000):
@@ -73,10 +79,13 @@ class MedianImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParam
         cols = self.getInputCols()
         approx = self.getOrDefault(self.approximate)
         acc = self.getOrDefault(self.accuracy)
-        aggs = [(F.percentile_approx(F.col(c).cast("double"), 0.5, acc) if approx
-                 else F.median(F.col(c).cast("double"))).alias(c) for c in cols]
-        row = df.agg(*aggs).first()
-        values = ["" if row[c] is None else repr(float(row[c])) for c in cols]
+        if approx:
+            row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, acc).alias(c)
+                           for c in cols]).first()
+            found = {c: row[c] for c in cols}
+        else:
+            found = quantiles.exact_medians(df, cols)
+        values = ["" if found[c] is None else repr(float(found[c])) for c in cols]
         model = MedianImputerModel(inputCols=cols, values=values)
         if self.isSet(self.outputCols):
             model._set(outputCols=self.getOutputCols())

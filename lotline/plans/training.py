@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.operators import (cleaning, comparables, evaluation, models, preprocessing,
-                               profiles, validation)
+                               profiles, quantiles, validation)
 from lotline.plans import common, valuation
 from lotline.plans import sales as _sales
 from lotline.session import checkpoint_root, shared_path
@@ -108,10 +108,15 @@ def _train_side(df: DataFrame) -> DataFrame:
 
 def _median_rows(df: DataFrame, approximate: bool) -> DataFrame:
     cols = models.ADVANCED_NUMERIC
-    aggs = [(F.percentile_approx(F.col(c).cast("double"), 0.5, 10000) if approximate
-             else F.median(F.col(c).cast("double"))).cast("double").alias(c) for c in cols]
     stacked = ", ".join(f"'{c}', `{c}`" for c in cols)
-    return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {stacked}) AS (feature, median)")
+    if approximate:
+        aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).cast("double").alias(c)
+                for c in cols]
+        return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {stacked}) AS (feature, median)")
+    medians = quantiles.exact_medians(df.persist(StorageLevel.MEMORY_AND_DISK), cols)
+    df.unpersist()
+    return df.sparkSession.createDataFrame([(c, medians[c]) for c in cols],
+                                           "feature string, median double")
 
 
 def median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:

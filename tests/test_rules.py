@@ -280,3 +280,20 @@ def test_report_flags_and_formatting(spark):
     assert text["comp_quality_text"] == "7/10" and text["comp_cluster_text"] == "Category 3"
     neg = spark.createDataFrame([(-1234.0,)], "m double")
     assert neg.select(formatting.money(F.col("m"))).first()[0] == "$-1,234"
+
+
+def test_exact_median_by_range_narrowing(spark, monkeypatch):
+    import random
+    import statistics
+    from lotline.operators import quantiles
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 40)
+    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 0)
+    rng = random.Random(7)
+    cases = [[1.0, 2.0, 3.0, 10.0], [rng.gauss(0, 1) for _ in range(3001)],
+             [float(rng.randint(0, 5)) for _ in range(2000)],
+             [rng.random() * 1e6 for _ in range(1500)] + [1.7e308, -1.7e308]]
+    for vals in cases:
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
+        assert quantiles.exact_median(df, "x") == statistics.median(vals)
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert quantiles.exact_medians(empty, ["x"]) == {"x": None}
