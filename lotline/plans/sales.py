@@ -13,14 +13,14 @@ from pyspark.sql import types as T
 
 from lotline.operators import cleaning, profiles
 from lotline.plans import common
-from lotline.session import shared_path
+from lotline.sources.datasets import dataset_path
 from lotline.sources import schemas, storage, tables
 
 
 def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read raw sales with the declared schema, clean them and publish the clean sales table."""
     clean = common.clean_sales(spark, tables_dir)
-    root = shared_path(spark, "tables", "clean_sales")
+    root = dataset_path(spark, tables_dir, "tables", "clean_sales")
     storage.write_parquet_table(clean, root)
     return storage.read_parquet_table(spark, root, schemas.CLEAN_SALES)
 
@@ -32,7 +32,7 @@ def band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_sales_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the banded sales as the processed snapshot and read it back."""
-    root = shared_path(spark, "tables", "banded_snapshot")
+    root = dataset_path(spark, tables_dir, "tables", "banded_snapshot")
     storage.write_snapshot(common.banded_sales(spark, tables_dir), root)
     return storage.read_snapshot(spark, root)
 
@@ -91,8 +91,8 @@ def describe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the segment lot lookup and category sentences as JSON objects and read both back."""
     banded = common.banded_sales(spark, tables_dir)
-    lots_root = shared_path(spark, "lookups", "banded_segment_lot")
-    desc_root = shared_path(spark, "lookups", "banded_cluster_description")
+    lots_root = dataset_path(spark, tables_dir, "lookups", "banded_segment_lot")
+    desc_root = dataset_path(spark, tables_dir, "lookups", "banded_cluster_description")
     storage.write_lookup(profiles.segment_mean_lot(banded), lots_root,
                          "Neighborhood_and_Category", "mean_lot_area")
     storage.write_lookup(profiles.describe_clusters(profiles.cluster_profiles(banded)),

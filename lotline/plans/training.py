@@ -21,8 +21,9 @@ from lotline.operators import (cleaning, comparables, evaluation, models, prepro
                                profiles, quantiles, validation)
 from lotline.plans import common, valuation
 from lotline.plans import sales as _sales
-from lotline.session import checkpoint_root, shared_path
+from lotline.session import checkpoint_root
 from lotline.sources import schemas, storage, tables, versioned
+from lotline.sources.datasets import dataset_path
 
 SEGMENT = "Neighborhood_and_Category"
 _FITTED: dict[tuple, object] = {}
@@ -183,21 +184,31 @@ def _categories(spark, tables_dir) -> models.Categories:
     return _fitted(spark, tables_dir, "categories", build)
 
 
-def _snapshot_root(spark) -> str:
-    return shared_path(spark, "tables", "sales_snapshot")
-
-
 def learned_snapshot(spark: SparkSession, tables_dir: str) -> str:
-    """Publish clean sales with learned categories and segment keys; returns the table root."""
+    """Publish clean sales with learned categories and segment keys; returns the table root.
+
+    A snapshot already published for the same tables and code is reused.
+    """
     def build():
-        clean = common.clean_sales(spark, tables_dir)
-        assigned = _categories(spark, tables_dir).assign(clean)
-        snap = cleaning.with_segment_key(clean.join(assigned, "Id"))
-        storage.write_snapshot(snap, _snapshot_root(spark))
-        return _snapshot_root(spark)
+        root = dataset_path(spark, tables_dir, "tables", "sales_snapshot")
+        if versioned.latest(spark, root) is None:
+            clean = common.clean_sales(spark, tables_dir)
+            assigned = _categories(spark, tables_dir).assign(clean)
+            snap = cleaning.with_segment_key(clean.join(assigned, "Id"))
+            storage.write_snapshot(snap, root)
+        return root
     return _fitted(spark, tables_dir, "snapshot", build)
 
 
+def _fit_or_load(spark: SparkSession, root: str, pipeline, rows: DataFrame) -> PipelineModel:
+    """The model published under ``root`` for these tables, or a new fit that is published."""
+    if versioned.latest(spark, root) is not None:
+        return load_model(spark, root)
+    model = _fit(pipeline, rows)
+    save_model(spark, model, root)
+    return model
+
+
 def cluster_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market category of every sale from k-means, numbered by ascending mean price."""
     snap = storage.read_snapshot(spark, learned_snapshot(spark, tables_dir))
@@ -219,9 +230,8 @@ def _simple_fit(spark, tables_dir, kind: str, banded: DataFrame) -> Fit:
         rows = evaluation.with_split(cleaning.simple_training_rows(banded))
         train = rows.where(~F.col("held_out"))
         test = rows.where(F.col("held_out"))
-        model = _fit(models.simple_pipeline(), train)
-        root = shared_path(spark, "models", kind)
-        save_model(spark, model, root)
+        root = dataset_path(spark, tables_dir, "models", kind)
+        model = _fit_or_load(spark, root, models.simple_pipeline(), train)
         return Fit(model, root, train, test)
     return _fitted(spark, tables_dir, kind, build)
 
@@ -273,9 +283,9 @@ def advanced(spark, tables_dir) -> Fit:
                                                        _guards(spark, tables_dir)))
         train = rows.where(~F.col("held_out"))
         test = rows.where(F.col("held_out"))
-        model = _fit(models.advanced_pipeline(_guards(spark, tables_dir)), train)
-        root = shared_path(spark, "models", "advanced_evaluated")
-        save_model(spark, model, root)
+        root = dataset_path(spark, tables_dir, "models", "advanced_evaluated")
+        model = _fit_or_load(spark, root, models.advanced_pipeline(_guards(spark, tables_dir)),
+                             train)
         return Fit(model, root, train, test)
     return _fitted(spark, tables_dir, "advanced", build)
 
@@ -283,9 +293,9 @@ def advanced(spark, tables_dir) -> Fit:
 def refit(spark, tables_dir) -> Fit:
     def build():
         rows = models.with_label(_advanced_rows(spark, tables_dir), _guards(spark, tables_dir))
-        model = _fit(models.advanced_pipeline(_guards(spark, tables_dir)), rows)
-        root = shared_path(spark, "models", "advanced")
-        save_model(spark, model, root)
+        root = dataset_path(spark, tables_dir, "models", "advanced")
+        model = _fit_or_load(spark, root, models.advanced_pipeline(_guards(spark, tables_dir)),
+                             rows)
         return Fit(model, root, rows, rows)
     return _fitted(spark, tables_dir, "refit", build)
 
@@ -388,11 +398,14 @@ def train_all(spark: SparkSession, tables_dir: str) -> Artifacts:
     def build():
         snap_root = learned_snapshot(spark, tables_dir)
         snap = storage.read_snapshot(spark, snap_root)
-        lots_root = shared_path(spark, "lookups", "segment_lot")
-        desc_root = shared_path(spark, "lookups", "cluster_description")
-        storage.write_lookup(profiles.segment_mean_lot(snap), lots_root, SEGMENT, "mean_lot_area")
-        storage.write_lookup(profiles.describe_clusters(profiles.cluster_profiles(snap)),
-                             desc_root, "Cluster", "description")
+        lots_root = dataset_path(spark, tables_dir, "lookups", "segment_lot")
+        desc_root = dataset_path(spark, tables_dir, "lookups", "cluster_description")
+        if versioned.latest(spark, lots_root) is None:
+            storage.write_lookup(profiles.segment_mean_lot(snap), lots_root, SEGMENT,
+                                 "mean_lot_area")
+        if versioned.latest(spark, desc_root) is None:
+            storage.write_lookup(profiles.describe_clusters(profiles.cluster_profiles(snap)),
+                                 desc_root, "Cluster", "description")
         simple = learned_simple(spark, tables_dir)
         adv = advanced(spark, tables_dir)
         final = refit(spark, tables_dir)
@@ -405,8 +418,9 @@ def train_all(spark: SparkSession, tables_dir: str) -> Artifacts:
 
         metrics = (summary("simple", simple, models.score_simple)
                    .unionByName(summary("advanced", adv, models.score_advanced)))
-        metrics_root = shared_path(spark, "tables", "model_metrics")
-        storage.write_parquet_table(metrics, metrics_root)
+        metrics_root = dataset_path(spark, tables_dir, "tables", "model_metrics")
+        if versioned.latest(spark, metrics_root) is None:
+            storage.write_parquet_table(metrics, metrics_root)
         return Artifacts(snap_root, lots_root, desc_root, simple.root, final.root, metrics_root)
     return _fitted(spark, tables_dir, "artifacts", build)
 
@@ -450,7 +464,7 @@ def value_quote_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     request and return what was published."""
     art = train_all(spark, tables_dir)
     answers = value_quotes(spark, tables.read_quote_requests(spark, tables_dir), art)
-    root = shared_path(spark, "responses", "quote_valuations")
+    root = dataset_path(spark, tables_dir, "responses", "quote_valuations")
     storage.write_json_documents(answers, root)
     return storage.read_json_documents(spark, root, schemas.VALUATION_REPORT)
 
@@ -465,7 +479,7 @@ def value_appraisal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     per request, error records included, and return what was published."""
     art = train_all(spark, tables_dir)
     answers = value_appraisals(spark, tables.read_appraisal_requests(spark, tables_dir), art)
-    root = shared_path(spark, "responses", "appraisal_valuations")
+    root = dataset_path(spark, tables_dir, "responses", "appraisal_valuations")
     storage.write_json_documents(answers, root)
     return storage.read_json_documents(spark, root, schemas.APPRAISAL_RESPONSE)
 
