@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotline.functions import features, parsing
 from lotline.sources import schemas
@@ -12,6 +13,32 @@ AREA_AND_PRICE = ("LotArea", "GrLivArea", "TotalBsmtSF", "SalePrice")
 SALE_NAMES = [n for n, _ in schemas.SALE_COLUMNS]
 
 
+def select_features(df: DataFrame, cols: list[str] | None = None, kind: str | None = None,
+                    exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Project columns by name, or by kind (``"numeric"`` or ``"string"``) from the schema."""
+    if cols is None:
+        cols = [f.name for f in df.schema.fields
+                if kind is None
+                or (kind == "numeric" and isinstance(f.dataType, T.NumericType))
+                or (kind == "string" and isinstance(f.dataType, T.StringType))]
+    return df.select(*[c for c in cols if c not in exclude])
+
+
+NUMERIC_SERVING = ("LotArea", "SalePrice", "OverallQual", "GrLivArea", "TotalBsmtSF", "Cluster")
+
+
+def coerce_numeric(df: DataFrame, cols=NUMERIC_SERVING) -> DataFrame:
+    """Make ``cols`` numbers: text that is not a finite number becomes null; columns that are
+    absent are skipped. ``Cluster`` and ``OverallQual`` become integers (truncated)."""
+    out = {}
+    for c in cols:
+        if c not in df.columns:
+            continue
+        value = parsing.finite_or_null(F.col(c).try_cast("double"))
+        out[c] = value.cast("int") if c in ("Cluster", "OverallQual") else value
+    return df.withColumns(out)
+
+
 def nullify_non_finite(df: DataFrame, cols=AREA_AND_PRICE) -> DataFrame:
     """Turn NaN and +/-infinity into null in ``cols``; every other value is kept as stored."""
     return df.withColumns({c: parsing.finite_or_null(F.col(c)) for c in cols})

@@ -78,3 +78,16 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | None =
             c = F.when(~c.isin(list(null_tokens)), c)
         cols.append(c.alias(field.name))
     return df.select(cols)
+
+
+REQUEST_SCHEMAS = {"quote": schemas.QUOTE_REQUESTS, "appraisal": schemas.APPRAISAL_REQUESTS}
+
+
+def read_requests_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read valuation requests posted as JSON objects, one per line.
+
+    Value fields are declared as text, so a field sent as a JSON number arrives as its text
+    (``7.9`` becomes ``"7.9"``) and goes through the same validation as form input. A missing
+    field is null; ``kind`` is ``"quote"`` or ``"appraisal"``.
+    """
+    return spark.read.schema(REQUEST_SCHEMAS[kind]).json(path)

@@ -297,3 +297,43 @@ def test_exact_median_by_range_narrowing(spark, monkeypatch):
         assert quantiles.exact_median(df, "x") == statistics.median(vals)
     empty = spark.createDataFrame([(None,)], "x double")
     assert quantiles.exact_medians(empty, ["x"]) == {"x": None}
+
+
+def test_csv_sales_reader_maps_missing_tokens(spark, tmp_path):
+    from lotline.sources import tables
+    path = tmp_path / "sales.csv"
+    # Made-up rows for the test, with the missing-value tokens spreadsheets write.
+    path.write_text("Id,Neighborhood,LotArea,SalePrice\n1,NA,8450,208500\n2,Alpha,N/A,181500\n"
+                    "3,NULL,9600,\n4,Beta,oops,1e5\n")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("Id", T.LongType()),
+                           T.StructField("Neighborhood", T.StringType()),
+                           T.StructField("LotArea", T.DoubleType()),
+                           T.StructField("SalePrice", T.DoubleType())])
+    got = {r["Id"]: r for r in one(tables.read_sales_csv(spark, str(path), schema))}
+    assert got[1]["Neighborhood"] is None and got[1]["LotArea"] == 8450.0
+    assert got[2]["LotArea"] is None and got[3]["SalePrice"] is None
+    assert got[4]["LotArea"] is None and got[4]["SalePrice"] == 100000.0
+
+
+def test_json_requests_read_numbers_as_text(spark, tmp_path):
+    from lotline.sources import tables
+    path = tmp_path / "q.json"
+    # Made-up requests: numbers and text mixed, one field missing.
+    path.write_text('{"request_id": 1, "Neighborhood": "A", "Cluster": 2, "OverallQual": 7.9}\n'
+                    '{"request_id": 2, "Neighborhood": "B", "Cluster": "3", "OverallQual": "7"}\n')
+    req = tables.read_requests_json(spark, str(path), "quote")
+    got = {r["request_id"]: r for r in one(validation.validate_quote_requests(req))}
+    assert got[1]["error"] == "invalid_integer"
+    assert got[2]["error"] is None and got[2]["cluster"] == 3 and got[2]["LotArea"] is None
+
+
+def test_select_and_coerce(spark):
+    from lotline.operators import cleaning
+    df = spark.createDataFrame([("1", "x", 2.5, "inf"), ("7.9", "y", None, "12")],
+                               "Cluster string, name string, LotArea double, SalePrice string")
+    assert cleaning.select_features(df, kind="numeric").columns == ["LotArea"]
+    assert cleaning.select_features(df, kind="string", exclude=("name",)).columns == \
+        ["Cluster", "SalePrice"]
+    got = cleaning.coerce_numeric(df).collect()
+    assert [(r["Cluster"], r["SalePrice"]) for r in got] == [(1, None), (7, 12.0)]
