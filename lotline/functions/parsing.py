@@ -41,12 +41,6 @@ def parse_number_text(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), finite_or_null(value))
 
 
-def truncate_to_int(c: Column) -> Column:
-    """Truncate a double toward zero to a 32-bit integer; null when outside that range."""
-    t = F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
-    return F.when(t.between(INT32_MIN, INT32_MAX), t.cast("int"))
-
-
 def parse_lot_text(c: Column) -> Column:
     """The lot size typed into a form when usable: plain digits with one dot, above zero."""
     value = c.try_cast("double")

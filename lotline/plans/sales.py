@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lotline.operators import cleaning, profiles
 from lotline.plans import common
 from lotline.sources.datasets import dataset_path
-from lotline.sources import schemas, storage, tables
+from lotline.sources import schemas, storage
 
 
 def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
