@@ -337,3 +337,12 @@ def test_select_and_coerce(spark):
         ["Cluster", "SalePrice"]
     got = cleaning.coerce_numeric(df).collect()
     assert [(r["Cluster"], r["SalePrice"]) for r in got] == [(1, None), (7, 12.0)]
+
+
+def test_reader_rejects_a_file_with_other_columns_or_types(spark, tmp_path):
+    import pytest
+    from lotline.sources import tables
+    wrong = tmp_path / "home_sales.parquet"
+    spark.createDataFrame([(1, "x")], "Id string, Neighborhood string").write.parquet(str(wrong))
+    with pytest.raises(tables.SchemaMismatch):
+        tables.read_home_sales(spark, str(tmp_path))
