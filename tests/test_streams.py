@@ -87,3 +87,47 @@ def test_quote_validation_in_stream_equals_batch(spark, odd):
     rowwise = validation.quote_checks(raw.dropDuplicates(["request_id"])).drop("received_at")
     assert compare.mismatches(compare.spark_rows(rowwise), compare.spark_rows(batch),
                               ["request_id"]) == []
+
+
+def small_artifacts(spark, tables_dir):
+    """Training artifacts built quickly for the test: banded snapshot, lookup, small models."""
+    from lotline.operators import models, preprocessing
+    from lotline.plans import training
+    from lotline.sources import storage
+    base = tempfile.mkdtemp(prefix="lotline-artifacts-")
+    banded = common.banded_sales(spark, tables_dir)
+    storage.write_snapshot(banded, f"{base}/snapshot")
+    storage.write_lookup(profiles.segment_mean_lot(banded), f"{base}/lots",
+                         "Neighborhood_and_Category", "mean_lot_area")
+    simple = models.simple_pipeline(trees=5).fit(cleaning.simple_training_rows(banded))
+    training.save_model(spark, simple, f"{base}/simple")
+    rows = cleaning.advanced_training_rows(common.clean_sales(spark, tables_dir))
+    guards = preprocessing.learn_log_guards(rows, "SalePrice", models.ADVANCED_AREAS)
+    adv = models.advanced_pipeline(guards, trees=5).fit(models.with_label(rows, guards))
+    training.save_model(spark, adv, f"{base}/advanced")
+    return training.Artifacts(f"{base}/snapshot", f"{base}/lots", "", f"{base}/simple",
+                              f"{base}/advanced", "")
+
+
+def test_quote_and_appraisal_streams_equal_batch_across_restarts(spark, small):
+    from lotline.plans import training
+    art = small_artifacts(spark, small)
+    _, qfiles = split_table(tables.table_path(small, "quote_requests"), 3)
+    qs = stage(qfiles, 1)
+    place = tempfile.mkdtemp(prefix="lotline-stream-place-")
+    jobs.answer_quotes(spark, qs, art, place, files_per_batch=1)
+    add(qs, qfiles, 1, 3)
+    got = jobs.answer_quotes(spark, qs, art, place, files_per_batch=1)
+    want = training.value_quotes(spark, tables.read_quote_requests(spark, small), art)
+    assert compare.mismatches(compare.spark_rows(got), compare.spark_rows(want),
+                              ["request_id"]) == []
+
+    _, afiles = split_table(tables.table_path(small, "appraisal_requests"), 3)
+    as_ = stage(afiles, 2)
+    place = tempfile.mkdtemp(prefix="lotline-stream-place-")
+    jobs.answer_appraisals(spark, as_, art.advanced, place, files_per_batch=1)
+    add(as_, afiles, 2, 3)
+    got = jobs.answer_appraisals(spark, as_, art.advanced, place, files_per_batch=1)
+    want = training.value_appraisals(spark, tables.read_appraisal_requests(spark, small), art)
+    assert compare.mismatches(compare.spark_rows(got), compare.spark_rows(want),
+                              ["request_id"]) == []
