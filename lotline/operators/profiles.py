@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions import formatting
+from lotline.operators import quantiles
 
 SEGMENT = "Neighborhood_and_Category"
 
@@ -41,18 +42,27 @@ def cluster_profiles(banded: DataFrame, approximate: bool = False,
     """Per category: means of grade, living area, basement area and price, gaps filled first.
 
     A gap is filled with the median of the same column within the same category, so the mean
-    over all rows equals ``(sum of values + gaps * median) / rows``: one aggregate pass gives
-    sums, counts and medians together, with no join back to the rows. With ``approximate`` the
-    medians come from ``percentile_approx`` (bounded memory for very large categories).
+    over all rows equals ``(sum of values + gaps * median) / rows``: sums, counts and medians
+    come from one aggregate. A column with a category of more distinct values than
+    ``quantiles.MAP_MEDIAN_LIMIT`` gets its medians from
+    :func:`lotline.operators.quantiles.group_medians` instead, which never gathers a large
+    category in one task. With ``approximate`` the medians come from ``percentile_approx``.
     """
     rows = banded.where(F.col("Cluster").isNotNull())
+    cols = list(PROFILE_COLUMNS)
+    large = set() if approximate else quantiles.columns_with_large_groups(rows, "Cluster", cols)
     aggs = [F.count(F.lit(1)).alias("sales")]
-    for col in PROFILE_COLUMNS:
+    for col in cols:
         c = F.col(col).cast("double")
-        median = (F.percentile_approx(c, 0.5, accuracy) if approximate else F.median(c))
-        aggs += [F.sum(c).alias(f"_s_{col}"), F.count(c).alias(f"_n_{col}"),
-                 median.alias(f"_m_{col}")]
+        aggs += [F.sum(c).alias(f"_s_{col}"), F.count(c).alias(f"_n_{col}")]
+        if approximate:
+            aggs.append(F.percentile_approx(c, 0.5, accuracy).alias(f"_m_{col}"))
+        elif col not in large:
+            aggs.append(F.median(c).alias(f"_m_{col}"))
     stats = rows.groupBy("Cluster").agg(*aggs)
+    for col in sorted(large):
+        medians = quantiles.group_medians(rows, "Cluster", col)
+        stats = stats.join(medians.withColumnRenamed("median", f"_m_{col}"), "Cluster", "left")
     out = [F.col("Cluster"), F.col("sales")]
     for col, name in PROFILE_COLUMNS.items():
         gaps = F.col("sales") - F.col(f"_n_{col}")

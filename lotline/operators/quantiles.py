@@ -83,3 +83,95 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
         if c not in out:
             out[c] = exact_median(df, c)
     return out
+
+
+GROUP_BUCKETS = 1024
+
+
+def _group_kth(values: DataFrame, group: str, col: str, wanted: DataFrame) -> DataFrame:
+    """The ``k``-th smallest ``col`` of each group of ``wanted`` (``group, k``), by narrowing.
+
+    Every round joins the values to the per-group state (current range and rank still
+    needed), counts each group's values in ``GROUP_BUCKETS`` buckets, and keeps the bucket that
+    holds the rank. Groups whose range holds at most ``DIRECT_LIMIT`` values are finished by a
+    window ranking over those few values. Returns ``group, k, value``.
+    """
+    state = (values.join(wanted.select(group).distinct(), group)
+             .groupBy(group).agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
+                                 F.count(F.lit(1)).alias("n"))
+             .join(wanted, group)
+             .select(group, "k", "lo", "hi", "n", F.col("k").alias("need")))
+    done = []
+    while True:
+        state = state.cache()
+        finished = state.where((F.col("lo") == F.col("hi")) | (F.col("n") <= DIRECT_LIMIT))
+        open_ = state.where(~((F.col("lo") == F.col("hi")) | (F.col("n") <= DIRECT_LIMIT)))
+        equal = finished.where(F.col("lo") == F.col("hi")).select(group, "k",
+                                                                   F.col("lo").alias("value"))
+        few = finished.where(F.col("lo") != F.col("hi"))
+        ranked = (values.join(few.select(group, "k", "lo", "hi", "need"), group)
+                  .where((F.col(col) >= F.col("lo")) & (F.col(col) <= F.col("hi")))
+                  .withColumn("_r", F.row_number().over(
+                      Window.partitionBy(group, "k").orderBy(col)))
+                  .where(F.col("_r") == F.col("need"))
+                  .select(group, "k", F.col(col).alias("value")))
+        done.append(equal.unionByName(ranked))
+        if open_.limit(1).count() == 0:
+            break
+        width = F.col("hi") / GROUP_BUCKETS - F.col("lo") / GROUP_BUCKETS
+        bucket = F.least(F.greatest(F.floor(F.col(col) / width - F.col("lo") / width),
+                                    F.lit(0)), F.lit(GROUP_BUCKETS - 1))
+        counts = (values.join(open_.select(group, "k", "lo", "hi"), group)
+                  .where((F.col(col) >= F.col("lo")) & (F.col(col) <= F.col("hi")))
+                  .groupBy(group, "k", bucket.alias("b"))
+                  .agg(F.count(F.lit(1)).alias("c"), F.min(col).alias("blo"),
+                       F.max(col).alias("bhi")))
+        order = (Window.partitionBy(group, "k").orderBy("b")
+                 .rowsBetween(Window.unboundedPreceding, 0))
+        cum = counts.withColumn("cum", F.sum("c").over(order)).join(
+            open_.select(group, "k", "need"), [group, "k"])
+        hit = (cum.where(F.col("cum") >= F.col("need"))
+               .withColumn("_first", F.row_number().over(
+                   Window.partitionBy(group, "k").orderBy("b")))
+               .where(F.col("_first") == 1))
+        state = hit.select(group, "k", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
+                           F.col("c").alias("n"),
+                           (F.col("need") - (F.col("cum") - F.col("c"))).alias("need"))
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def group_medians(df: DataFrame, group: str, col: str) -> DataFrame:
+    """Exact median of ``col`` per ``group`` (``group, median``), without gathering a large
+    group's values in one task.
+
+    Groups whose distinct-value estimate is at most ``MAP_MEDIAN_LIMIT`` use Spark's median
+    aggregate; the others are narrowed to their middle ranks by :func:`_group_kth`.
+    """
+    values = (df.select(group, F.col(col).cast("double").alias(col))
+              .where(F.col(col).isNotNull() & F.col(group).isNotNull()))
+    sizes = values.groupBy(group).agg(F.approx_count_distinct(col).alias("d"),
+                                      F.count(F.lit(1)).alias("n"))
+    small = sizes.where(F.col("d") <= MAP_MEDIAN_LIMIT).select(group)
+    direct = (values.join(small, group).groupBy(group)
+              .agg(F.median(col).alias("median")))
+    large = sizes.where(F.col("d") > MAP_MEDIAN_LIMIT)
+    if large.limit(1).count() == 0:
+        return direct
+    wanted = (large.select(group, ((F.col("n") + 1) / 2).cast("bigint").alias("k"))
+              .unionByName(large.select(group, (F.col("n") / 2 + 1).cast("bigint").alias("k")))
+              .distinct())
+    picked = _group_kth(values, group, col, wanted)
+    mids = (large.select(group, "n").join(picked, group)
+            .groupBy(group).agg(F.avg("value").alias("median")))
+    return direct.unionByName(mids)
+
+
+def columns_with_large_groups(df: DataFrame, group: str, cols: list[str]) -> set[str]:
+    """The columns of ``cols`` that have a group with more than ``MAP_MEDIAN_LIMIT`` distinct
+    values (HyperLogLog estimates), found in one pass."""
+    per_group = df.groupBy(group).agg(*[F.approx_count_distinct(c).alias(c) for c in cols])
+    worst = per_group.agg(*[F.max(c).alias(c) for c in cols]).first()
+    return {c for c in cols if (worst[c] or 0) > MAP_MEDIAN_LIMIT}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import cleaning
+from lotline.operators import cleaning, quantiles
 from lotline.plans import common
 from lotline.sources import tables
 
@@ -15,16 +15,22 @@ LATE_MONTHS = 4
 def segment_price_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment and sale year: sales count, mean and median price of the serving rows.
 
-    Shows how each segment's market moved from year to year. The median is exact; its memory
-    per group grows with the distinct prices of the group, not with its row count.
+    Shows how each segment's market moved from year to year. The median is exact and never
+    gathers a large segment-year in one task.
     """
     serving = common.serving_banded(spark, tables_dir)
     raw = tables.read_home_sales(spark, tables_dir)
     years = cleaning.clean_sales(raw, ["Id", "YrSold"])
-    rows = cleaning.serving_rows(serving).join(years, "Id").where(F.col("YrSold").isNotNull())
-    return (rows.groupBy("Neighborhood_and_Category", "YrSold")
-            .agg(F.count(F.lit(1)).alias("sales"), F.avg("SalePrice").alias("mean_price"),
-                 F.median("SalePrice").alias("median_price")))
+    rows = (cleaning.serving_rows(serving).join(years, "Id").where(F.col("YrSold").isNotNull())
+            .withColumn("_key", F.struct("Neighborhood_and_Category", "YrSold")))
+    keys = ["_key", "Neighborhood_and_Category", "YrSold"]
+    aggs = [F.count(F.lit(1)).alias("sales"), F.avg("SalePrice").alias("mean_price")]
+    if not quantiles.columns_with_large_groups(rows, "_key", ["SalePrice"]):
+        aggs.append(F.median("SalePrice").alias("median_price"))
+        return rows.groupBy(*keys).agg(*aggs).drop("_key")
+    medians = quantiles.group_medians(rows, "_key", "SalePrice")
+    return (rows.groupBy(*keys).agg(*aggs)
+            .join(medians.withColumnRenamed("median", "median_price"), "_key").drop("_key"))
 
 
 def late_record_report(spark: SparkSession, tables_dir: str,

@@ -346,3 +346,30 @@ def test_reader_rejects_a_file_with_other_columns_or_types(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "Id string, Neighborhood string").write.parquet(str(wrong))
     with pytest.raises(tables.SchemaMismatch):
         tables.read_home_sales(spark, str(tmp_path))
+
+
+def test_group_medians_by_narrowing(spark, monkeypatch):
+    import random
+    import pandas as pd
+    from lotline.operators import quantiles
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 25)
+    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 40)
+    rng = random.Random(11)
+    rows = [(g, round(rng.gauss(g, 2), 3)) for g, n in [(0, 7), (1, 900), (2, 1501), (3, 60)]
+            for _ in range(n)]
+    rows += [(2, 1e300), (2, -1e300), (1, None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r["g"]: r["median"] for r in quantiles.group_medians(df, "g", "x").collect()}
+    frame = pd.DataFrame([r for r in rows if None not in r], columns=["g", "x"])
+    assert got == frame.groupby("g")["x"].median().to_dict()
+
+
+def test_cluster_profiles_through_narrowing_match_duckdb(spark, small, monkeypatch):
+    import compare
+    from lotline.operators import quantiles
+    from lotline.plans import sales
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 50)
+    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 10)
+    got = compare.spark_rows(sales.cluster_profiles(spark, small))
+    want = compare.duck_rows(compare.duck(small), sales.CLUSTER_PROFILES_SQL)
+    assert compare.mismatches(got, want, ["Cluster"]) == []
