@@ -158,7 +158,7 @@ SELECT domain, value,
          AS position
 FROM vals"""
 
-_PROFILE_SQL = common.BANDED_SALES_SQL + """,
+PROFILE_SQL = common.BANDED_SALES_SQL + """,
 med AS (
   SELECT Cluster, median(OverallQual) AS mq, median(GrLivArea) AS ml, median(TotalBsmtSF) AS mb,
          median(SalePrice) AS mp
@@ -173,9 +173,9 @@ profiles AS (
   FROM banded_sales b JOIN med m USING (Cluster)
   GROUP BY 1
 )"""
-CLUSTER_PROFILES_SQL = "WITH " + _PROFILE_SQL + "\nSELECT * FROM profiles"
+CLUSTER_PROFILES_SQL = "WITH " + PROFILE_SQL + "\nSELECT * FROM profiles"
 
-_DESCRIBED_SELECT = """SELECT Cluster, 'Avg. Quality ' || CASE WHEN mean_quality IS NULL THEN 'N/A'
+DESCRIBED_SELECT = """SELECT Cluster, 'Avg. Quality ' || CASE WHEN mean_quality IS NULL THEN 'N/A'
                                         ELSE format('{:.1f}', mean_quality) END
   || ', Avg. Living Area ' || CASE WHEN mean_liv_area IS NULL THEN 'N/A'
                                    ELSE CAST(CAST(round(mean_liv_area) AS BIGINT) AS VARCHAR) END
@@ -184,9 +184,9 @@ _DESCRIBED_SELECT = """SELECT Cluster, 'Avg. Quality ' || CASE WHEN mean_quality
   || '.' AS description
 FROM profiles"""
 
-DESCRIBE_CLUSTERS_SQL = "WITH " + _PROFILE_SQL + "\n" + _DESCRIBED_SELECT
+DESCRIBE_CLUSTERS_SQL = "WITH " + PROFILE_SQL + "\n" + DESCRIBED_SELECT
 
-EXPORT_LOOKUPS_SQL = "WITH " + _PROFILE_SQL + ",\ndescribed AS (" + _DESCRIBED_SELECT + """)
+EXPORT_LOOKUPS_SQL = "WITH " + PROFILE_SQL + ",\ndescribed AS (" + DESCRIBED_SELECT + """)
 SELECT 'segment_lot' AS lookup, Neighborhood_and_Category AS key,
        coalesce(avg(LotArea), (SELECT avg(LotArea) FROM banded_sales)) AS number,
        NULL::VARCHAR AS text

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators import cleaning, comparables, profiles, report
 from lotline.plans import common
+from lotline.plans import sales as _sales
 from lotline.session import materialize, run_path
 from lotline.sources import schemas, storage, tables
 
@@ -288,3 +289,11 @@ SELECT request_id,
 FROM report WHERE error IS NULL"""
 
 WRITE_VALUATION_RESPONSES_SQL = VALUATION_REPORT_SQL
+
+ATTACH_DESCRIPTIONS_SQL = ("WITH " + _sales.PROFILE_SQL + ",\ndescribed AS (" +
+                           _sales.DESCRIBED_SELECT + "),\n" + common.VALIDATED_QUOTES_SQL + """
+SELECT v.request_id, coalesce(d.description, '') AS cluster_description,
+       coalesce(g.label, '') AS quality_label
+FROM valid_quotes v
+LEFT JOIN described d ON d.Cluster = v.cluster
+LEFT JOIN grade_labels g ON g.grade = v.quality""")

@@ -30,6 +30,7 @@ CASES = [
     (valuation, "size_comparison", ["request_id"]),
     (valuation, "price_band_profiles", ["request_id", "neighborhood"]),
     (valuation, "price_comparison", ["request_id", "rank"]),
+    (valuation, "attach_descriptions", ["request_id"]),
     (valuation, "valuation_report", ["request_id"]),
     (valuation, "format_quote_report", ["request_id"]),
     (valuation, "write_valuation_responses", ["request_id"]),
