@@ -21,7 +21,7 @@ from lotline.operators import (cleaning, comparables, evaluation, models, prepro
                                profiles, quantiles, validation)
 from lotline.plans import common, valuation
 from lotline.plans import sales as _sales
-from lotline.session import checkpoint_root
+from lotline.session import checkpoint_root, materialize
 from lotline.sources import schemas, storage, tables, versioned
 from lotline.sources.datasets import dataset_path
 
@@ -451,7 +451,7 @@ def simple_predictor(model: PipelineModel):
 def value_quotes(spark: SparkSession, quotes: DataFrame, art: Artifacts) -> DataFrame:
     """Nested answers of raw quote requests from the published training artifacts."""
     snap = storage.read_snapshot(spark, art.snapshot)
-    serving = cleaning.serving_rows(snap)
+    serving = materialize(cleaning.serving_rows(snap))
     lots = (storage.read_lookup(spark, art.segment_lots, T.DoubleType())
             .select(F.col("key").alias(SEGMENT), F.col("value").alias("mean_lot_area")))
     predict = simple_predictor(load_model(spark, art.simple))

@@ -94,9 +94,9 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
     """The nested valuation answer of every request.
 
     ``predict(requests)`` maps requests (with segment key and lot_area_used) to
-    ``request_id, predicted_price``; without it the stand-in price is used.
+    ``request_id, predicted_price``; without it the stand-in price is used. ``serving`` feeds
+    several branches, so callers pass it materialized (written once per run, not per call).
     """
-    serving = materialize(serving)
     valid = validated.where(F.col("error").isNull())
     lots = materialize(comparables.resolve_lot_area(valid, segment_lots, serving))
     resolved = materialize(valid.join(lots.select("request_id", "segment_key", "lot_area_used"),
@@ -119,7 +119,7 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
 def valuation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested valuation answer per quote request, valid or not, at stand-in prices."""
     banded = common.serving_banded(spark, tables_dir)
-    serving = cleaning.serving_rows(banded)
+    serving = materialize(cleaning.serving_rows(banded))
     return build_report(common.validated_quotes(spark, tables_dir), banded, serving,
                         profiles.segment_mean_lot(banded))
 
