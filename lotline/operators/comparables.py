@@ -8,6 +8,8 @@ the sort-and-carry plans of :mod:`lotline.operators.bands` instead of nested-loo
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,15 +55,52 @@ def segment_mean_price(valid: DataFrame, serving: DataFrame) -> DataFrame:
                     F.round(F.col("avg_price"), 0).alias("stand_in_price")))
 
 
-def nearest_comparable(requests: DataFrame, serving: DataFrame) -> DataFrame:
+@dataclass
+class SalesIndex:
+    """Serving rows reduced for the band and nearest-value lookups, prepared once and reused
+    by every batch of requests answered against the same sales."""
+
+    nearest: DataFrame
+    lot_band: DataFrame
+    price_band: DataFrame
+
+
+NEAREST_KEYS = ["Neighborhood", "Cluster"]
+NEAREST_PAYLOAD = ["SalePrice", "OverallQual"]
+
+
+def _lot_measures() -> dict:
+    return {"price": F.col("SalePrice")}
+
+
+def _price_measures() -> dict:
+    return {"q": F.col("OverallQual"), "liv": F.col("GrLivArea"), "lot": F.col("LotArea")}
+
+
+def _price_points(serving: DataFrame) -> DataFrame:
+    return serving.where(F.col("GrLivArea").isNotNull())
+
+
+def index_sales(serving: DataFrame) -> SalesIndex:
+    """Reduce the serving rows once for :func:`nearest_comparable`, :func:`lot_band_prices` and
+    :func:`price_band_profiles`."""
+    return SalesIndex(
+        bands.reduce_nearest_points(serving, NEAREST_KEYS, "LotArea", "Id", NEAREST_PAYLOAD),
+        bands.reduce_band_points(serving, "Neighborhood", "LotArea", _lot_measures()),
+        bands.reduce_band_points(_price_points(serving), "Neighborhood", "SalePrice",
+                                 _price_measures()))
+
+
+def nearest_comparable(requests: DataFrame, serving: DataFrame,
+                       index: SalesIndex | None = None) -> DataFrame:
     """The sale of the request's segment with the closest lot area; lowest Id on a tie.
 
     ``requests`` has request_id, Neighborhood, cluster and lot_area_used.
     """
     probes = requests.select("Neighborhood", F.col("cluster").alias("Cluster"),
                              F.col("lot_area_used").alias("LotArea"))
-    nearest = bands.nearest_points(serving, probes, ["Neighborhood", "Cluster"], "LotArea",
-                                   "Id", ["SalePrice", "OverallQual"])
+    nearest = bands.nearest_points(serving, probes, NEAREST_KEYS, "LotArea", "Id",
+                                   NEAREST_PAYLOAD, index.nearest if index else None)
     nearest = nearest.select(F.col("Neighborhood").alias("_n"), F.col("Cluster").alias("_k"),
                              F.col("LotArea").alias("_l"), "best")
     joined = requests.join(
@@ -79,7 +118,8 @@ def nearest_comparable(requests: DataFrame, serving: DataFrame) -> DataFrame:
 
 
 def lot_band_prices(requests: DataFrame, serving: DataFrame,
-                    tolerance: float = LOT_TOLERANCE) -> DataFrame:
+                    tolerance: float = LOT_TOLERANCE,
+                    index: SalesIndex | None = None) -> DataFrame:
     """Mean price and count per other neighborhood over sales with a lot within the band.
 
     The band is ``[L * (1 - tolerance), L * (1 + tolerance)]``, inclusive, in any category.
@@ -88,8 +128,8 @@ def lot_band_prices(requests: DataFrame, serving: DataFrame,
         "request_id", F.col("Neighborhood").alias("own"),
         (F.col("lot_area_used") * F.lit(1 - tolerance)).alias("lo"),
         (F.col("lot_area_used") * F.lit(1 + tolerance)).alias("hi"))
-    agg = bands.band_aggregates(req, serving, "Neighborhood", "LotArea",
-                                {"price": F.col("SalePrice")})
+    agg = bands.band_aggregates(req, serving, "Neighborhood", "LotArea", _lot_measures(),
+                                index.lot_band if index else None)
     return (req.join(agg, ["own", "lo", "hi"])
             .select("request_id", F.col("Neighborhood").alias("neighborhood"),
                     (F.col("price") / F.col("n")).alias("mean_price"),
@@ -113,7 +153,8 @@ def size_comparison(requests: DataFrame, lot_bands: DataFrame) -> DataFrame:
 
 def price_band_profiles(requests: DataFrame, serving: DataFrame,
                         tolerance: float = PRICE_TOLERANCE,
-                        min_sales: int = MIN_PRICE_BAND_SALES) -> DataFrame:
+                        min_sales: int = MIN_PRICE_BAND_SALES,
+                        index: SalesIndex | None = None) -> DataFrame:
     """Per other neighborhood: mean grade, living and lot area of sales near the price.
 
     ``requests`` has request_id, Neighborhood, run_price_comparison and ``price`` (the
@@ -124,10 +165,8 @@ def price_band_profiles(requests: DataFrame, serving: DataFrame,
            .select("request_id", F.col("Neighborhood").alias("own"),
                    (F.col("price") * F.lit(1 - tolerance)).alias("lo"),
                    (F.col("price") * F.lit(1 + tolerance)).alias("hi")))
-    points = serving.where(F.col("GrLivArea").isNotNull())
-    agg = bands.band_aggregates(req, points, "Neighborhood", "SalePrice",
-                                {"q": F.col("OverallQual"), "liv": F.col("GrLivArea"),
-                                 "lot": F.col("LotArea")})
+    agg = bands.band_aggregates(req, _price_points(serving), "Neighborhood", "SalePrice",
+                                _price_measures(), index.price_band if index else None)
     return (req.join(agg.where(F.col("n") >= min_sales), ["own", "lo", "hi"])
             .select("request_id", F.col("Neighborhood").alias("neighborhood"),
                     (F.col("q") / F.col("n")).alias("quality"),

@@ -90,7 +90,8 @@ def attach_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
-                 segment_lots: DataFrame, predict=None) -> DataFrame:
+                 segment_lots: DataFrame, predict=None,
+                 index: comparables.SalesIndex | None = None) -> DataFrame:
     """The nested valuation answer of every request.
 
     ``predict(requests)`` maps requests (with segment key and lot_area_used) to
@@ -107,12 +108,13 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
     else:
         predicted = predict(resolved)
     prices = predicted.join(means.select("request_id", "avg_price"), "request_id", "left")
-    nearest = comparables.nearest_comparable(resolved, serving)
-    sizes = comparables.size_comparison(resolved,
-                                        comparables.lot_band_prices(resolved, serving))
+    nearest = comparables.nearest_comparable(resolved, serving, index)
+    sizes = comparables.size_comparison(
+        resolved, comparables.lot_band_prices(resolved, serving, index=index))
     priced = resolved.join(predicted.select("request_id", F.col("predicted_price")
                                             .alias("price")), "request_id", "left")
-    top = comparables.price_comparison(comparables.price_band_profiles(priced, serving))
+    top = comparables.price_comparison(
+        comparables.price_band_profiles(priced, serving, index=index))
     return report.assemble_report(validated, lots, prices, nearest, sizes, top)
 
 
