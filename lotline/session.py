@@ -68,6 +68,11 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "lotline", "runs", _RUN_ID, *parts])
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A location under this run's folder that no earlier call has returned."""
+    return run_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def materialize(df):
     """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint folder.
 
