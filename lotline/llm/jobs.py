@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import decontamination, packing, simhash, token_files
+from lotline.llm import decontamination, packing, personal_data, simhash, token_files, toxicity
 from lotline.llm.tokens import tokenizer_json
 from lotline.session import fresh_path
 
+TOXIC_FROM = 0.3
+
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
@@ -27,7 +29,7 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_path(spark, "token-files")
     index = token_files.write_token_files(
         _read(spark, tables_dir, "documents"), folder, tokenizer_json())
-    records = token_files.with_starts(token_files.read_token_files(folder, index), index)
+    records = token_files.read_token_files(folder, token_files.with_starts(index))
     return records.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           _crc32("ids").alias("ids_crc32"))
 
@@ -56,3 +58,40 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(found).cast("long").alias("n_items"),
         F.sha2(F.array_join(found, ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document has personal data: counts and a digest of the spans in a fixed format,
+    and all spans, with those that learned patterns add, as ``kind:first:end``."""
+    docs = _read(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(
+        "text", personal_data.learn_patterns(docs)).alias("found"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found.seeds", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[number(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed("found.seeds"), 256).alias("base_sha256"),
+                        listed("found.spans").alias("spans"))
+
+
+def _is_held_out(doc_id: str) -> Column:
+    """Every fourth document by a hash of its id; the lexicon never learns from these."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def toxicity_lexicon(spark: SparkSession, docs: DataFrame, tables_dir: str) -> dict[str, float]:
+    """The lexicon learned from the labels of documents that are not held out."""
+    labels = _read(spark, tables_dir, "labels").where(~_is_held_out("doc_id"))
+    return toxicity.learn_lexicon(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, from 0 to 1, and whether it reaches the bar of 0.3."""
+    docs = _read(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", F.coalesce(_is_held_out("doc_id"), F.lit(False)).alias("held_out"),
+                         toxicity.toxicity("text", toxicity_lexicon(spark, docs, tables_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

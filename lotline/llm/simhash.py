@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.components import connected_components
-from lotline.session import materialize
+from lotline.session import fresh_path, materialize
 
 _SEED = 42
 _BLOCK = 1 << 17  # hashes whose bits are counted at once
@@ -88,9 +88,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 def _with_roots(groups: DataFrame, max_bits: int) -> DataFrame:
     """``fingerprint`` and ``component_id`` for distinct fingerprints with their ``first_id``."""
-    groups = materialize(groups)
-    roots = connected_components(near_links(groups, max_bits))
-    rooted = groups.join(roots, groups.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(materialize(groups), max_bits)
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return rooted.join(first, "root").select("fingerprint", "component_id")
+
+
+def _rooted(groups: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``root``, a fingerprint that stands for the whole component."""
+    roots = connected_components(near_links(groups, max_bits))
+    return groups.join(roots, groups.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Keep one row of each group of near-duplicates: the one with the smallest ``doc_id``.
+
+    Groups are those of ``near_duplicates``; rows with a null id are kept only
+    if their group has no other. All columns of ``docs`` stay as they are. Of each fingerprint only the first row of each
+    partition is shuffled, so that no task gathers a large group of copies.
+    """
+    first = Window.partitionBy("fingerprint").orderBy(F.col("row.doc_id").asc_nulls_last())
+    unique = (docs.select(F.struct("*").alias("row"), fingerprint("text", shingle).alias("fingerprint"))
+              .withColumn("place", F.row_number().over(first)).where("place = 1").drop("place"))
+    path = fresh_path(docs.sparkSession, "unique-texts")
+    unique.write.parquet(path)
+    unique = docs.sparkSession.read.schema(unique.schema).parquet(path)
+    groups = unique.select("fingerprint", F.col("row.doc_id").alias("first_id"))
+    order = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    kept = _rooted(groups, max_bits).groupBy("root").agg(F.min(order).alias("least"))
+    return (unique.join(kept.select("least.fingerprint"), "fingerprint", "left_semi")
+            .select("row.*"))

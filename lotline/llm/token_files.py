@@ -143,11 +143,11 @@ def read_token_files(folder: str, index: DataFrame) -> DataFrame:
     return index.mapInArrow(read, schema)
 
 
-def with_starts(records: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``start``: how many ids all documents before this one hold, over all files."""
+def with_starts(index: DataFrame) -> DataFrame:
+    """Add ``start`` to an index: how many ids all documents before this one hold, over all files."""
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(  # one row per file
         "shard", F.coalesce(F.sum("shard_tokens").over(earlier), F.lit(0)).alias("shard_start"))
-    return (records.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("before"))
+    return (index.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("before"))
             .drop("shard_start"))

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -31,47 +32,49 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class _Chunks(dict):
-    """Ids of each chunk of a text, as little-endian 32-bit integers, remembered once encoded.
+    """Ids of each chunk of a text, as little-endian 32-bit integers.
 
-    A key stands for the chunk with one space before it; ``alone`` has chunks as they are. Each
-    of the two keeps at most ``limit`` entries.
+    A key stands for the chunk with one space before it. A chunk is put together from words and
+    marks, whose ids are remembered in ``parts`` (there, keys are exact). Both are emptied when
+    they reach their limits, ``limit`` parts and half as many chunks.
     """
 
     def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.encode, self.limit, self.bare = encode, limit, {}
+        self.encode, self.limit, self.parts = encode, limit, {}
 
     def __missing__(self, key: str) -> bytes:
         if not key or key[0].isspace():
             raise KeyError(key)
-        first, *rest = _CHUNK.findall(key)
-        if rest:  # a line break inside
-            return self[first] + b"".join(map(self.alone, rest))
-        word = key.rstrip(_MARKS)
-        if word != key and word and word[-1].isalnum():
-            return self[word] + self.alone(key[len(word):])
-        return self._keep(self, key, self.encode(" " + key))
-
-    def alone(self, chunk: str) -> bytes:
-        ids = self.bare.get(chunk)
+        first, *rest = _CHUNK.findall(key)  # more than one if there is a line break inside
+        ids = self.exact(" " + first) + b"".join(map(self.exact, rest))
+        if len(key) <= 64:
+            if len(self) >= self.limit // 2:
+                self.clear()
+            self[key] = ids
+        return ids
+
+    def exact(self, chunk: str) -> bytes:
+        """Ids of a chunk that may or may not begin with white space."""
+        ids = self.parts.get(chunk)
         if ids is None:
             word = chunk.rstrip(_MARKS)
             if word != chunk and word and word[-1].isalnum():
-                return self.alone(word) + self.alone(chunk[len(word):])
-            ids = self._keep(self.bare, chunk, self.encode(chunk))
+                return self.exact(word) + self.exact(chunk[len(word):])
+            ids = self.encode(chunk)
+            if len(chunk) <= 64:
+                if len(self.parts) >= self.limit:
+                    self.parts.clear()
+                self.parts[chunk] = ids
         return ids
 
-    def any(self, chunk: str) -> bytes:
-        """Ids of a chunk that may or may not begin with a single space."""
-        spaced = chunk[0] == " " and len(chunk) > 1 and not chunk[1].isspace()
-        return self[chunk[1:]] if spaced else self.alone(chunk)
 
-    def _keep(self, where: dict, key: str, ids: bytes) -> bytes:
-        if len(key) <= 64:
-            if len(where) >= self.limit:
-                where.clear()
-            where[key] = ids
-        return ids
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: printable ones stand for
+    themselves, and the others follow from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = (b for b in range(256) if b not in shown)
+    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
 class Encoder:
@@ -82,7 +85,7 @@ class Encoder:
     tokenizer encodes each text in one call.
     """
 
-    def __init__(self, spec: str, remember: int = 1_000_000):
+    def __init__(self, spec: str, remember: int = 1_200_000):
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(spec)
@@ -91,12 +94,21 @@ class Encoder:
                          and split.get("use_regex", True) and not split.get("add_prefix_space"))
         self.size = tokenizer.get_vocab_size()
 
+        model, letters = tokenizer.model, _byte_letters()
+
         def encode(text: str) -> bytes:
             ids = tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
 
+        def encode_chunk(chunk: str) -> bytes:
+            if not chunk.lstrip(" ").isalpha() or chunk.startswith("  "):
+                return encode(chunk)
+            # A word is never cut further, so that the merges alone decide.
+            word = chunk.encode().decode("latin-1").translate(letters)
+            return struct.pack(f"<{len(found := model.tokenize(word))}I", *[t.id for t in found])
+
         self._encode = encode
-        self._chunks = _Chunks(encode, remember)
+        self._chunks = _Chunks(encode_chunk, remember)
 
     def __call__(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
@@ -107,9 +119,9 @@ class Encoder:
         first, *rest = text.split(" ")
         chunks = self._chunks
         try:
-            return (chunks.alone(first) if first else b"") + b"".join(map(chunks.__getitem__, rest))
+            return (chunks.exact(first) if first else b"") + b"".join(map(chunks.__getitem__, rest))
         except KeyError:  # runs of white space hold more than the one space
-            return b"".join(map(chunks.any, _CHUNK.findall(text)))
+            return b"".join(map(chunks.exact, _CHUNK.findall(text)))
 
 
 @lru_cache(maxsize=2)

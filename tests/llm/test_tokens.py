@@ -45,7 +45,7 @@ def test_token_files_round_trip_in_order(spark):
     docs = documents(spark, texts).repartition(5)
     folder = fresh_path(spark, "test-tokens")
     index = token_files.write_token_files(docs, folder, SPEC)
-    whole = token_files.with_starts(token_files.read_token_files(folder, index), index)
+    whole = token_files.read_token_files(folder, token_files.with_starts(index))
     got = {r.doc_id: r for r in whole.collect()}
     start = 0
     for i, text in enumerate(texts):
@@ -60,12 +60,12 @@ def test_token_files_of_an_empty_table_and_of_null_ids(spark):
     none = documents(spark, ["a"]).where("false")
     folder = fresh_path(spark, "test-tokens")
     index = token_files.write_token_files(none, folder, SPEC)
-    assert token_files.with_starts(token_files.read_token_files(folder, index), index).count() == 0
+    assert token_files.read_token_files(folder, token_files.with_starts(index)).count() == 0
     rows = spark.createDataFrame([(None, "x"), (3, "y"), (None, None), (3, "y")],
                                  "doc_id long, text string")
     folder = fresh_path(spark, "test-tokens")
     index = token_files.write_token_files(rows, folder, SPEC)
-    whole = token_files.with_starts(token_files.read_token_files(folder, index), index).collect()
+    whole = token_files.read_token_files(folder, token_files.with_starts(index)).collect()
     assert sorted((r.start, r.doc_id) for r in whole)[2:] == [(3, 3), (5, 3)]
 
 
