@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import decontamination, packing, personal_data, simhash, token_files, toxicity
+from lotline.llm import (decontamination, licenses, nearest, packing, personal_data, simhash,
+                         token_files, toxicity, url_rules)
 from lotline.llm.tokens import tokenizer_json
 from lotline.session import fresh_path
 
@@ -95,3 +96,28 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(_is_held_out("doc_id"), F.lit(False)).alias("held_out"),
                          toxicity.toxicity("text", toxicity_lexicon(spark, docs, tables_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by cosine."""
+    return nearest.nearest_neighbors(_read(spark, tables_dir, "embeddings"), every=50, k=5)
+
+
+#: Parts of the web that are admitted or refused whatever the mined rules say.
+URL_RULES = [
+    url_rules.Rule("org", "/", "allow"),
+    url_rules.Rule("example.org", "/es/", "block"),
+    url_rules.Rule("example.org", "/en/1", "block"),
+    url_rules.Rule("com", "/fr/", "allow"),
+    url_rules.Rule("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address admits it to the corpus, and the fixed rule that says so."""
+    return url_rules.judge_urls(_read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of each document, with place, compression saving and absent words."""
+    return licenses.license_notices(_read(spark, tables_dir, "documents"))
