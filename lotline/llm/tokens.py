@@ -85,7 +85,7 @@ class Encoder:
     tokenizer encodes each text in one call.
     """
 
-    def __init__(self, spec: str, remember: int = 1_200_000):
+    def __init__(self, spec: str, remember: int = 800_000):
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(spec)
