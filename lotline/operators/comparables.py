@@ -187,13 +187,13 @@ def attach_descriptions(valid: DataFrame, cluster_descriptions: DataFrame,
                         grade_labels: DataFrame) -> DataFrame:
     """The category sentence and grade label shown beside each request; '' when unknown.
 
-    Both lookups are bounded (one row per category, one per grade) and are broadcast.
+    The category sentences are bounded (one row per category) and are broadcast.
     """
     desc = cluster_descriptions.select(F.col("Cluster").alias("cluster"), "description")
     labels = grade_labels.select(F.col("grade").alias("quality"), "label")
     return (valid.select("request_id", "cluster", "quality")
             .join(F.broadcast(desc), "cluster", "left")
-            .join(F.broadcast(labels), "quality", "left")
+            .join(labels, "quality", "left")
             .select("request_id",
                     F.coalesce(F.col("description"), F.lit("")).alias("cluster_description"),
                     F.coalesce(F.col("label"), F.lit("")).alias("quality_label")))

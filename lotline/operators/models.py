@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -135,29 +134,27 @@ def score_advanced(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def cluster_feature_model(clean: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit the clustering features: fills learned on all clean sales, the rest on the rows
-    that have a sale year, month and price. Returns the fitted model and those rows."""
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        area_fill = pre.MedianImputer(inputCols=CLUSTER_AREAS,
-                                      outputCols=[f"_f_{c}" for c in CLUSTER_AREAS]).fit(clean)
-        mode_fill = pre.ModeImputer(inputCols=CLUSTER_CATEGORIES,
-                                    outputCols=[f"_f_{c}" for c in CLUSTER_CATEGORIES]).fit(clean)
-        rows = clean.dropna(subset=CLUSTER_PASSTHROUGH)
-        key_stage = pre.SortKeys(inputCols=[f"_f_{c}" for c in INTEGER_CATEGORIES],
-                                 outputCols=[f"_k_{c}" for c in INTEGER_CATEGORIES])
-        keyed = key_stage.transform(mode_fill.transform(area_fill.transform(rows)))
-        sources = [f"_k_{c}" if c in INTEGER_CATEGORIES else f"_f_{c}"
-                   for c in CLUSTER_CATEGORIES]
-        encoded = [f"_oh_{c}" for c in CLUSTER_CATEGORIES]
-        scaled = [f"_z_{c}" for c in CLUSTER_AREAS]
-        rest = Pipeline(stages=[
-            pre.CenteredScaler(inputCols=[f"_f_{c}" for c in CLUSTER_AREAS], outputCols=scaled),
-            *one_hot_many(sources, encoded),
-            VectorAssembler(inputCols=[*scaled, *encoded, *CLUSTER_PASSTHROUGH],
-                            outputCol="features"),
-        ]).fit(keyed)
-    finally:
-        clean.unpersist()
+    that have a sale year, month and price. Returns the fitted model and those rows.
+
+    ``clean`` is read several times; the caller may persist it."""
+    area_fill = pre.MedianImputer(inputCols=CLUSTER_AREAS,
+                                  outputCols=[f"_f_{c}" for c in CLUSTER_AREAS]).fit(clean)
+    mode_fill = pre.ModeImputer(inputCols=CLUSTER_CATEGORIES,
+                                outputCols=[f"_f_{c}" for c in CLUSTER_CATEGORIES]).fit(clean)
+    rows = clean.dropna(subset=CLUSTER_PASSTHROUGH)
+    key_stage = pre.SortKeys(inputCols=[f"_f_{c}" for c in INTEGER_CATEGORIES],
+                             outputCols=[f"_k_{c}" for c in INTEGER_CATEGORIES])
+    keyed = key_stage.transform(mode_fill.transform(area_fill.transform(rows)))
+    sources = [f"_k_{c}" if c in INTEGER_CATEGORIES else f"_f_{c}"
+               for c in CLUSTER_CATEGORIES]
+    encoded = [f"_oh_{c}" for c in CLUSTER_CATEGORIES]
+    scaled = [f"_z_{c}" for c in CLUSTER_AREAS]
+    rest = Pipeline(stages=[
+        pre.CenteredScaler(inputCols=[f"_f_{c}" for c in CLUSTER_AREAS], outputCols=scaled),
+        *one_hot_many(sources, encoded),
+        VectorAssembler(inputCols=[*scaled, *encoded, *CLUSTER_PASSTHROUGH],
+                        outputCol="features"),
+    ]).fit(keyed)
     model = PipelineModel(stages=[area_fill, mode_fill, key_stage, *rest.stages])
     return model, clean.dropna(subset=CLUSTER_PASSTHROUGH)
 

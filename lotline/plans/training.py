@@ -8,7 +8,6 @@ while a model fits, because each estimator makes its own pass over them.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,21 +22,27 @@ from lotline.plans import common, valuation
 from lotline.plans import sales as _sales
 from lotline.session import checkpoint_root, materialize
 from lotline.sources import schemas, storage, tables, versioned
-from lotline.sources.datasets import dataset_path
+from lotline.sources.datasets import dataset_path, dataset_tag
 
 SEGMENT = "Neighborhood_and_Category"
+ROWS_PER_PARTITION = 500_000
 _FITTED: dict[tuple, object] = {}
 
 
 def _fitted(spark: SparkSession, tables_dir: str, kind: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), kind)
+    key = (spark.sparkContext.applicationId, dataset_tag(spark, tables_dir), kind)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
 
 
 def _fit(pipeline, rows: DataFrame):
+    """Fit on rows laid out by their Ids alone: trees sample rows by partition to choose their
+    split points, so another layout would give slightly different trees."""
     checkpoint_root(rows.sparkSession)
+    if "Id" in rows.columns:
+        parts = 8 + rows.count() // ROWS_PER_PARTITION
+        rows = rows.repartition(parts, "Id").sortWithinPartitions("Id")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(rows)
@@ -167,7 +172,7 @@ def assemble_advanced_features(spark: SparkSession, tables_dir: str) -> DataFram
 
 def assemble_cluster_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clustering feature vector of each sale with a sale year, month and price."""
-    clean = common.clean_sales(spark, tables_dir)
+    clean = materialize(common.clean_sales(spark, tables_dir))
     features, rows = models.cluster_feature_model(clean)
     return models.features_array(features.transform(rows)).select("Id", "features")
 
@@ -336,7 +341,7 @@ def appraisal_prices(model: PipelineModel, validated: DataFrame) -> DataFrame:
 
 def score_advanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price in dollars of each appraisal request from the saved advanced model."""
-    model = load_model(spark, advanced(spark, tables_dir).root)
+    model = load_model(spark, refit(spark, tables_dir).root)
     return appraisal_prices(model, common.validated_appraisals(spark, tables_dir))
 
 
@@ -355,7 +360,7 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, fit, score in [("simple", banded_simple(spark, tables_dir), models.score_simple),
                              ("advanced", advanced(spark, tables_dir), models.score_advanced)]:
         before = score(fit.model, fit.test).select("Id", F.col("predicted").alias("before"))
-        reloaded = PipelineModel.load(versioned.require_latest(fresh, fit.root))
+        reloaded = PipelineModel.read().session(fresh).load(versioned.require_latest(fresh, fit.root))
         after = score(reloaded, fit.test).select("Id", F.col("predicted").alias("after"))
         parts.append(before.join(after, "Id").select(F.lit(name).alias("model"), "Id",
                                                      "before", "after"))
