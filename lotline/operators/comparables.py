@@ -118,11 +118,12 @@ def nearest_comparable(requests: DataFrame, serving: DataFrame,
 
 
 def lot_band_prices(requests: DataFrame, serving: DataFrame,
-                    tolerance: float = LOT_TOLERANCE,
-                    index: SalesIndex | None = None) -> DataFrame:
+                    tolerance: float = LOT_TOLERANCE, index: SalesIndex | None = None,
+                    ends_only: bool = False) -> DataFrame:
     """Mean price and count per other neighborhood over sales with a lot within the band.
 
-    The band is ``[L * (1 - tolerance), L * (1 + tolerance)]``, inclusive, in any category.
+    The band is ``[L * (1 - tolerance), L * (1 + tolerance)]``, inclusive, in any category. With
+    ``ends_only`` a request gets only the few neighborhoods that :func:`size_comparison` can name.
     """
     req = requests.select(
         "request_id", F.col("Neighborhood").alias("own"),
@@ -130,10 +131,15 @@ def lot_band_prices(requests: DataFrame, serving: DataFrame,
         (F.col("lot_area_used") * F.lit(1 + tolerance)).alias("hi"))
     agg = bands.band_aggregates(req, serving, "Neighborhood", "LotArea", _lot_measures(),
                                 index.lot_band if index else None)
-    return (req.join(agg, ["own", "lo", "hi"])
-            .select("request_id", F.col("Neighborhood").alias("neighborhood"),
-                    (F.col("price") / F.col("n")).alias("mean_price"),
-                    F.col("n").alias("sales")))
+    agg = agg.select("lo", "hi", F.col("Neighborhood").alias("neighborhood"),
+                     (F.col("price") / F.col("n")).alias("mean_price"), F.col("n").alias("sales"))
+    if ends_only:  # two at each end, of which one may be the request's own
+        band = Window.partitionBy("lo", "hi")
+        agg = (agg.withColumn("_dear", F.row_number().over(band.orderBy(F.desc("mean_price"), "neighborhood")))
+               .withColumn("_cheap", F.row_number().over(band.orderBy("mean_price", "neighborhood")))
+               .where("_dear <= 2 OR _cheap <= 2"))
+    return (req.join(agg, ["lo", "hi"]).where("neighborhood != own")
+            .select("request_id", "neighborhood", "mean_price", "sales"))
 
 
 def size_comparison(requests: DataFrame, lot_bands: DataFrame) -> DataFrame:
@@ -153,13 +159,14 @@ def size_comparison(requests: DataFrame, lot_bands: DataFrame) -> DataFrame:
 
 def price_band_profiles(requests: DataFrame, serving: DataFrame,
                         tolerance: float = PRICE_TOLERANCE,
-                        min_sales: int = MIN_PRICE_BAND_SALES,
-                        index: SalesIndex | None = None) -> DataFrame:
+                        min_sales: int = MIN_PRICE_BAND_SALES, index: SalesIndex | None = None,
+                        best: int | None = None) -> DataFrame:
     """Per other neighborhood: mean grade, living and lot area of sales near the price.
 
     ``requests`` has request_id, Neighborhood, run_price_comparison and ``price`` (the
     prediction). Only requests asking for the comparison with a price above 0 take part; sales
-    missing a living area are left out before the count of at least ``min_sales``.
+    missing a living area are left out before the count of at least ``min_sales``. With ``best``
+    a request gets only the neighborhoods that can be among its first ``best`` by mean grade.
     """
     req = (requests.where(F.col("run_price_comparison") & (F.col("price") > 0))
            .select("request_id", F.col("Neighborhood").alias("own"),
@@ -167,12 +174,15 @@ def price_band_profiles(requests: DataFrame, serving: DataFrame,
                    (F.col("price") * F.lit(1 + tolerance)).alias("hi")))
     agg = bands.band_aggregates(req, _price_points(serving), "Neighborhood", "SalePrice",
                                 _price_measures(), index.price_band if index else None)
-    return (req.join(agg.where(F.col("n") >= min_sales), ["own", "lo", "hi"])
-            .select("request_id", F.col("Neighborhood").alias("neighborhood"),
-                    (F.col("q") / F.col("n")).alias("quality"),
-                    (F.col("liv") / F.col("n")).alias("liv_area"),
-                    (F.col("lot") / F.col("n")).alias("lot_area"),
-                    F.col("n").alias("sales")))
+    agg = agg.where(F.col("n") >= min_sales).select(
+        "lo", "hi", F.col("Neighborhood").alias("neighborhood"),
+        (F.col("q") / F.col("n")).alias("quality"), (F.col("liv") / F.col("n")).alias("liv_area"),
+        (F.col("lot") / F.col("n")).alias("lot_area"), F.col("n").alias("sales"))
+    if best is not None:  # one more, because the request's own may be among them
+        order = Window.partitionBy("lo", "hi").orderBy(F.desc("quality"), "neighborhood")
+        agg = agg.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= best + 1)
+    return (req.join(agg, ["lo", "hi"]).where("neighborhood != own")
+            .select("request_id", "neighborhood", "quality", "liv_area", "lot_area", "sales"))
 
 
 def price_comparison(profiles: DataFrame, k: int = TOP_NEIGHBORHOODS) -> DataFrame:

@@ -70,10 +70,8 @@ def regression_metrics(scored: DataFrame, approximate: bool = False,
     e = F.abs(a - p)
     if approximate:
         median = F.percentile_approx(e, 0.5, accuracy)
-    elif scored.agg(F.approx_count_distinct(e)).first()[0] <= quantiles.MAP_MEDIAN_LIMIT:
-        median = F.median(e)
     else:
-        median = F.lit(quantiles.exact_median(scored.select(e.alias("e")), "e")).cast("double")
+        median = F.lit(quantiles.exact_medians(scored.select(e.alias("e")), ["e"])["e"])
     stats = scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((a - p) * (a - p)).alias("mse"),

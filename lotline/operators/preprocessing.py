@@ -21,6 +21,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lotline.operators import quantiles
 
@@ -116,21 +117,18 @@ class ModeImputerModel(Model, HasInputCols, HasOutputCols, _Stats, DefaultParams
 def mode_table(df: DataFrame, cols: list[str]) -> DataFrame:
     """Most frequent non-null value of each column as text, with its count.
 
-    Counting is one aggregate per column over (column value); the tie rule (smallest value)
-    compares values in the column's own type, so integers compare numerically.
+    All columns are counted in one pass. Of values with equal counts the smallest wins, where
+    numbers compare as numbers.
     """
-    parts = []
-    for c in cols:
-        counts = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")))
-        best = counts.agg(F.min(F.struct((-F.col("n")).alias("k"), F.col(c).alias("v")))
-                          .alias("b"))
-        parts.append(best.select(F.lit(c).alias("feature"),
-                                 F.col("b.v").cast("string").alias("mode"),
-                                 (-F.col("b.k")).alias("count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    cells = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("feature"), (F.col(c) if c in numeric else F.lit(None)).cast("double").alias("number"),
+        F.col(c).cast("string").alias("mode")) for c in cols])).alias("_cell")
+    counts = df.select(cells).select("_cell.*").groupBy("feature", "number", "mode").agg(
+        F.count("mode").alias("n"))
+    best = counts.groupBy("feature").agg(F.min(F.when(F.col("n") > 0, F.struct(
+        (-F.col("n")).alias("k"), "number", "mode"))).alias("b"))
+    return best.select("feature", F.col("b.mode").alias("mode"), (-F.col("b.k")).alias("count"))
 
 
 class ModeImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParamsReadable,
@@ -144,7 +142,7 @@ class ModeImputer(Estimator, HasInputCols, HasOutputCols, _Stats, DefaultParamsR
 
     def _fit(self, df: DataFrame) -> ModeImputerModel:
         cols = self.getInputCols()
-        found = {r["feature"]: r["mode"] for r in mode_table(df, cols).collect()}
+        found = dict.fromkeys(cols) | {r["feature"]: r["mode"] for r in mode_table(df, cols).collect()}
         values = ["\x00" if found.get(c) is None else found[c] for c in cols]
         model = ModeImputerModel(inputCols=cols, values=values)
         if self.isSet(self.outputCols):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import formatting
 from lotline.operators import quantiles
+from lotline.session import materialize
 
 SEGMENT = "Neighborhood_and_Category"
 
@@ -42,27 +43,23 @@ def cluster_profiles(banded: DataFrame, approximate: bool = False,
     """Per category: means of grade, living area, basement area and price, gaps filled first.
 
     A gap is filled with the median of the same column within the same category, so the mean
-    over all rows equals ``(sum of values + gaps * median) / rows``: sums, counts and medians
-    come from one aggregate. A column with a category of more distinct values than
-    ``quantiles.MAP_MEDIAN_LIMIT`` gets its medians from
-    :func:`lotline.operators.quantiles.group_medians` instead, which never gathers a large
-    category in one task. With ``approximate`` the medians come from ``percentile_approx``.
+    over all rows equals ``(sum of values + gaps * median) / rows``. With ``approximate`` the
+    medians come from ``percentile_approx``, in the same pass as sums and counts.
     """
     rows = banded.where(F.col("Cluster").isNotNull())
     cols = list(PROFILE_COLUMNS)
-    large = set() if approximate else quantiles.columns_with_large_groups(rows, "Cluster", cols)
     aggs = [F.count(F.lit(1)).alias("sales")]
     for col in cols:
         c = F.col(col).cast("double")
         aggs += [F.sum(c).alias(f"_s_{col}"), F.count(c).alias(f"_n_{col}")]
         if approximate:
             aggs.append(F.percentile_approx(c, 0.5, accuracy).alias(f"_m_{col}"))
-        elif col not in large:
-            aggs.append(F.median(c).alias(f"_m_{col}"))
+    if not approximate:
+        rows = materialize(rows.select("Cluster", *cols))
     stats = rows.groupBy("Cluster").agg(*aggs)
-    for col in sorted(large):
-        medians = quantiles.group_medians(rows, "Cluster", col)
-        stats = stats.join(medians.withColumnRenamed("median", f"_m_{col}"), "Cluster", "left")
+    if not approximate:
+        medians = quantiles.group_medians(rows, ["Cluster"], cols)
+        stats = stats.join(medians.withColumnsRenamed({c: f"_m_{c}" for c in cols}), "Cluster", "left")
     out = [F.col("Cluster"), F.col("sales")]
     for col, name in PROFILE_COLUMNS.items():
         gaps = F.col("sales") - F.col(f"_n_{col}")
@@ -81,14 +78,13 @@ def describe_clusters(profiles: DataFrame) -> DataFrame:
 
 def option_domains(serving: DataFrame) -> DataFrame:
     """Sorted distinct neighborhoods, categories and grades, numbered from 1 per domain."""
-    values = (serving.select(F.lit("neighborhood").alias("domain"),
-                             F.col("Neighborhood").alias("value"),
-                             F.lit(None).cast("bigint").alias("num"))
-              .union(serving.select(F.lit("cluster"), F.col("Cluster").cast("string"),
-                                    F.col("Cluster").cast("bigint")))
-              .union(serving.select(F.lit("quality"), F.col("OverallQual").cast("string"),
-                                    F.col("OverallQual").cast("bigint")))
-              .distinct())
+    def choice(domain: str, column: str, number: str):
+        return F.struct(F.lit(domain).alias("domain"), F.col(column).cast("string").alias("value"),
+                        F.expr(number).cast("bigint").alias("num"))
+
+    values = serving.select(F.explode(F.array(
+        choice("neighborhood", "Neighborhood", "NULL"), choice("cluster", "Cluster", "Cluster"),
+        choice("quality", "OverallQual", "OverallQual"))).alias("_choice")).select("_choice.*").distinct()
     order = Window.partitionBy("domain").orderBy(F.col("num").asc_nulls_first(), "value")
     return values.select("domain", "value", F.row_number().over(order).cast("int")
                          .alias("position"))

@@ -1,177 +1,52 @@
-"""Exact order statistics of a column without gathering its values in one task.
+"""Exact medians that never gather a column or a group in one task.
 
-Spark's exact ``median`` aggregate keeps a map of every distinct value and merges the maps of
-all tasks in one final task, so a column with many distinct values (fractional areas,
-residuals) is gathered almost whole. Here the k-th smallest value is found by narrowing a value
-range instead: each round counts the values of the current range in 65,536 equal-width buckets
-(a bounded, map-side combined aggregate), keeps the bucket that holds rank k, and recomputes
-the exact minimum and maximum inside it. Once few values remain, they are ranked directly with
-a bounded top-k. Each round is two small jobs over the (persisted) input.
+Spark's exact ``median`` aggregate keeps every distinct value of a group in one task. Here the
+distinct values are counted, sorted over the cluster by range, and only the ranges that hold the
+middle of a group are ranked, so that each task sees one range whatever the size of the group.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 65536
-DIRECT_LIMIT = 100_000
-# Columns with at most this many distinct values (by a HyperLogLog estimate) use Spark's exact
-# median aggregate directly: its per-task value maps are then bounded by this size.
-MAP_MEDIAN_LIMIT = 200_000
+from lotline.session import materialize
 
 
-def kth_smallest(values: DataFrame, col: str, k: int) -> float:
-    """The k-th smallest (1-based) non-null value of ``col``; ``values`` holds only non-nulls."""
-    keep: Column = F.lit(True)
-    need = k
-    while True:
-        inside = values.where(keep)
-        stats = inside.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"),
-                           F.max(col).alias("hi")).first()
-        if stats["lo"] == stats["hi"]:
-            return float(stats["lo"])
-        if stats["n"] <= DIRECT_LIMIT:
-            row = inside.select(col).orderBy(col).offset(need - 1).limit(1).first()
-            return float(row[0])
-        lo, hi = float(stats["lo"]), float(stats["hi"])
-        # Scaled before subtracting so that the widest double range does not overflow.
-        width = hi / BUCKETS - lo / BUCKETS
-        bucket = F.least(F.greatest(F.floor(F.col(col) / F.lit(width) - F.lit(lo / width)),
-                                    F.lit(0)), F.lit(BUCKETS - 1)).cast("int")
-        counts = inside.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-        order = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-        hit = (counts.withColumn("cum", F.sum("c").over(order))
-               .where(F.col("cum") >= need).orderBy("b").first())
-        need -= int(hit["cum"] - hit["c"])
-        keep = keep & (bucket == int(hit["b"]))
+def group_medians(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """The median of the non-null values of each of ``cols`` per group of equal ``keys``.
 
-
-def exact_median(df: DataFrame, col: str) -> float | None:
-    """The median of the non-null values of ``col`` (mean of the two middle ones when even)."""
-    values = (df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n = values.count()
-        if n == 0:
-            return None
-        if n % 2 == 1:
-            return kth_smallest(values, col, (n + 1) // 2)
-        low = kth_smallest(values, col, n // 2)
-        high = kth_smallest(values, col, n // 2 + 1)
-        return (low + high) / 2
-    finally:
-        values.unpersist()
-
-
-def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact medians of several columns.
-
-    One pass estimates each column's distinct count; columns under ``MAP_MEDIAN_LIMIT`` get
-    Spark's median aggregate (together, in one more pass), the others :func:`exact_median`.
+    Returns ``keys`` and the medians under the columns' names, as doubles; the mean of the two
+    middle values where their number is even. Rows with a null key count for nothing, and a group
+    without any value has no row. Without ``keys`` there is always one row.
     """
-    if not cols:
-        return {}
-    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if sizes[c] <= MAP_MEDIAN_LIMIT]
-    out: dict[str, float | None] = {}
-    if small:
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in small]).first()
-        out.update({c: (None if row[c] is None else float(row[c])) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = exact_median(df, c)
-    return out
-
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value"))
+                                for c in cols]))
+    by = [*keys, "_column"]
+    counts = (df.dropna(subset=keys) if keys else df).select(*keys, cells.alias("_cell")).select(
+        *keys, "_cell.*").where("_value IS NOT NULL").groupBy(*by, "_value").agg(F.count("*").alias("_n"))
+    counts = materialize(counts.repartitionByRange(*by, "_value")
+                         .withColumn("_range", F.spark_partition_id()))
 
-GROUP_BUCKETS = 1024
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*by, "_range").agg(F.sum("_n").alias("_inside")).select(
+        *by, "_range", "_inside", F.coalesce(F.sum("_inside").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_inside").over(group).alias("_total"))
+    low, high = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")  # the middle ranks, from 1
+    middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_inside") >= low))
 
+    up_to = Window.partitionBy(*by, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [*by, "_range"]).withColumn("_last", F.col("_before") + F.sum("_n").over(up_to))
 
-def _group_kth(values: DataFrame, group: str, col: str, wanted: DataFrame) -> DataFrame:
-    """The ``k``-th smallest ``col`` of each group of ``wanted`` (``group, k``), by narrowing.
+    def at(rank):
+        return F.max(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank), F.col("_value")))
 
-    Every round joins the values to the per-group state (current range and rank still
-    needed), counts each group's values in ``GROUP_BUCKETS`` buckets, and keeps the bucket that
-    holds the rank. Groups whose range holds at most ``DIRECT_LIMIT`` values are finished by a
-    window ranking over those few values. Returns ``group, k, value``.
-    """
-    state = (values.join(wanted.select(group).distinct(), group)
-             .groupBy(group).agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                                 F.count(F.lit(1)).alias("n"))
-             .join(wanted, group)
-             .select(group, "k", "lo", "hi", "n", F.col("k").alias("need")))
-    done = []
-    while True:
-        state = state.cache()
-        finished = state.where((F.col("lo") == F.col("hi")) | (F.col("n") <= DIRECT_LIMIT))
-        open_ = state.where(~((F.col("lo") == F.col("hi")) | (F.col("n") <= DIRECT_LIMIT)))
-        equal = finished.where(F.col("lo") == F.col("hi")).select(group, "k",
-                                                                   F.col("lo").alias("value"))
-        few = finished.where(F.col("lo") != F.col("hi"))
-        ranked = (values.join(few.select(group, "k", "lo", "hi", "need"), group)
-                  .where((F.col(col) >= F.col("lo")) & (F.col(col) <= F.col("hi")))
-                  .withColumn("_r", F.row_number().over(
-                      Window.partitionBy(group, "k").orderBy(col)))
-                  .where(F.col("_r") == F.col("need"))
-                  .select(group, "k", F.col(col).alias("value")))
-        done.append(equal.unionByName(ranked))
-        if open_.limit(1).count() == 0:
-            break
-        width = F.col("hi") / GROUP_BUCKETS - F.col("lo") / GROUP_BUCKETS
-        bucket = F.least(F.greatest(F.floor(F.col(col) / width - F.col("lo") / width),
-                                    F.lit(0)), F.lit(GROUP_BUCKETS - 1))
-        counts = (values.join(open_.select(group, "k", "lo", "hi"), group)
-                  .where((F.col(col) >= F.col("lo")) & (F.col(col) <= F.col("hi")))
-                  .groupBy(group, "k", bucket.alias("b"))
-                  .agg(F.count(F.lit(1)).alias("c"), F.min(col).alias("blo"),
-                       F.max(col).alias("bhi")))
-        order = (Window.partitionBy(group, "k").orderBy("b")
-                 .rowsBetween(Window.unboundedPreceding, 0))
-        cum = counts.withColumn("cum", F.sum("c").over(order)).join(
-            open_.select(group, "k", "need"), [group, "k"])
-        hit = (cum.where(F.col("cum") >= F.col("need"))
-               .withColumn("_first", F.row_number().over(
-                   Window.partitionBy(group, "k").orderBy("b")))
-               .where(F.col("_first") == 1))
-        state = hit.select(group, "k", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
-                           F.col("c").alias("n"),
-                           (F.col("need") - (F.col("cum") - F.col("c"))).alias("need"))
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def group_medians(df: DataFrame, group: str, col: str) -> DataFrame:
-    """Exact median of ``col`` per ``group`` (``group, median``), without gathering a large
-    group's values in one task.
-
-    Groups whose distinct-value estimate is at most ``MAP_MEDIAN_LIMIT`` use Spark's median
-    aggregate; the others are narrowed to their middle ranks by :func:`_group_kth`.
-    """
-    values = (df.select(group, F.col(col).cast("double").alias(col))
-              .where(F.col(col).isNotNull() & F.col(group).isNotNull()))
-    sizes = values.groupBy(group).agg(F.approx_count_distinct(col).alias("d"),
-                                      F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("d") <= MAP_MEDIAN_LIMIT).select(group)
-    direct = (values.join(small, group).groupBy(group)
-              .agg(F.median(col).alias("median")))
-    large = sizes.where(F.col("d") > MAP_MEDIAN_LIMIT)
-    if large.limit(1).count() == 0:
-        return direct
-    wanted = (large.select(group, ((F.col("n") + 1) / 2).cast("bigint").alias("k"))
-              .unionByName(large.select(group, (F.col("n") / 2 + 1).cast("bigint").alias("k")))
-              .distinct())
-    picked = _group_kth(values, group, col, wanted)
-    mids = (large.select(group, "n").join(picked, group)
-            .groupBy(group).agg(F.avg("value").alias("median")))
-    return direct.unionByName(mids)
+    medians = ranked.groupBy(*by).agg((at(low) / 2 + at(high) / 2).alias("_median"))
+    return medians.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(c) for c in cols])
 
 
-def columns_with_large_groups(df: DataFrame, group: str, cols: list[str]) -> set[str]:
-    """The columns of ``cols`` that have a group with more than ``MAP_MEDIAN_LIMIT`` distinct
-    values (HyperLogLog estimates), found in one pass."""
-    per_group = df.groupBy(group).agg(*[F.approx_count_distinct(c).alias(c) for c in cols])
-    worst = per_group.agg(*[F.max(c).alias(c) for c in cols]).first()
-    return {c for c in cols if (worst[c] or 0) > MAP_MEDIAN_LIMIT}
+def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """The median of each column; None for one without values."""
+    return group_medians(df, [], cols).first().asDict() if cols else {}

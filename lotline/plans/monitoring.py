@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators import cleaning, quantiles
 from lotline.plans import common
+from lotline.session import materialize
 from lotline.sources import tables
 
 LATE_MONTHS = 4
@@ -21,16 +22,13 @@ def segment_price_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     serving = common.serving_banded(spark, tables_dir)
     raw = tables.read_home_sales(spark, tables_dir)
     years = cleaning.clean_sales(raw, ["Id", "YrSold"])
-    rows = (cleaning.serving_rows(serving).join(years, "Id").where(F.col("YrSold").isNotNull())
-            .withColumn("_key", F.struct("Neighborhood_and_Category", "YrSold")))
-    keys = ["_key", "Neighborhood_and_Category", "YrSold"]
-    aggs = [F.count(F.lit(1)).alias("sales"), F.avg("SalePrice").alias("mean_price")]
-    if not quantiles.columns_with_large_groups(rows, "_key", ["SalePrice"]):
-        aggs.append(F.median("SalePrice").alias("median_price"))
-        return rows.groupBy(*keys).agg(*aggs).drop("_key")
-    medians = quantiles.group_medians(rows, "_key", "SalePrice")
-    return (rows.groupBy(*keys).agg(*aggs)
-            .join(medians.withColumnRenamed("median", "median_price"), "_key").drop("_key"))
+    rows = materialize(cleaning.serving_rows(serving).join(years, "Id").where("YrSold IS NOT NULL")
+                       .select("Neighborhood_and_Category", "YrSold", "SalePrice"))
+    keys = ["Neighborhood_and_Category", "YrSold"]
+    medians = quantiles.group_medians(rows, keys, ["SalePrice"])
+    return (rows.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("sales"), F.avg("SalePrice").alias("mean_price"))
+            .join(medians.withColumnRenamed("SalePrice", "median_price"), keys))
 
 
 def late_record_report(spark: SparkSession, tables_dir: str,

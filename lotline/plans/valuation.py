@@ -24,10 +24,9 @@ def resolved_requests(valid: DataFrame, banded: DataFrame, serving: DataFrame) -
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    banded = common.serving_banded(spark, tables_dir)
-    serving = materialize(cleaning.serving_rows(banded))
-    valid = common.valid_quotes(spark, tables_dir)
-    return banded, serving, valid
+    """Banded sales, written once for all their uses, serving rows and valid requests."""
+    banded = materialize(common.serving_banded(spark, tables_dir))
+    return banded, cleaning.serving_rows(banded), common.valid_quotes(spark, tables_dir)
 
 
 def resolve_lot_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +37,8 @@ def resolve_lot_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid quote request's segment mean price and its whole-dollar stand-in price."""
-    _, serving, valid = _inputs(spark, tables_dir)
-    return comparables.segment_mean_price(valid, serving)
+    return comparables.segment_mean_price(common.valid_quotes(spark, tables_dir),
+                                          common.serving_rows(spark, tables_dir))
 
 
 def nearest_comparable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +57,8 @@ def size_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dearest and the cheapest other neighborhood for a lot of each request's size."""
     banded, serving, valid = _inputs(spark, tables_dir)
     resolved = resolved_requests(valid, banded, serving)
-    return comparables.size_comparison(resolved,
-                                       comparables.lot_band_prices(resolved, serving))
+    return comparables.size_comparison(
+        resolved, comparables.lot_band_prices(resolved, serving, ends_only=True))
 
 
 def _priced(valid: DataFrame, serving: DataFrame) -> DataFrame:
@@ -77,15 +76,15 @@ def price_band_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five neighborhoods of each request's price band with the highest mean grade."""
     _, serving, valid = _inputs(spark, tables_dir)
-    return comparables.price_comparison(
-        comparables.price_band_profiles(_priced(valid, serving), serving))
+    return comparables.price_comparison(comparables.price_band_profiles(
+        _priced(valid, serving), serving, best=comparables.TOP_NEIGHBORHOODS))
 
 
 def attach_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category sentence and grade label for each valid quote request."""
-    banded, _, valid = _inputs(spark, tables_dir)
-    described = profiles.describe_clusters(profiles.cluster_profiles(banded))
-    return comparables.attach_descriptions(valid, described,
+    described = profiles.describe_clusters(
+        profiles.cluster_profiles(common.serving_banded(spark, tables_dir)))
+    return comparables.attach_descriptions(common.valid_quotes(spark, tables_dir), described,
                                            tables.read_grade_labels(spark, tables_dir))
 
 
@@ -110,19 +109,19 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
     prices = predicted.join(means.select("request_id", "avg_price"), "request_id", "left")
     nearest = comparables.nearest_comparable(resolved, serving, index)
     sizes = comparables.size_comparison(
-        resolved, comparables.lot_band_prices(resolved, serving, index=index))
+        resolved, comparables.lot_band_prices(resolved, serving, index=index, ends_only=True))
     priced = resolved.join(predicted.select("request_id", F.col("predicted_price")
                                             .alias("price")), "request_id", "left")
-    top = comparables.price_comparison(
-        comparables.price_band_profiles(priced, serving, index=index))
+    top = comparables.price_comparison(comparables.price_band_profiles(
+        priced, serving, index=index, best=comparables.TOP_NEIGHBORHOODS))
     return report.assemble_report(validated, lots, prices, nearest, sizes, top)
 
 
 def valuation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested valuation answer per quote request, valid or not, at stand-in prices."""
-    banded = common.serving_banded(spark, tables_dir)
-    serving = materialize(cleaning.serving_rows(banded))
-    return build_report(common.validated_quotes(spark, tables_dir), banded, serving,
+    banded = materialize(common.serving_banded(spark, tables_dir))
+    return build_report(common.validated_quotes(spark, tables_dir), banded,
+                        cleaning.serving_rows(banded),
                         profiles.segment_mean_lot(banded))
 
 

@@ -1,12 +1,17 @@
 """Hand-built cases of the valuation rules, on small made-up rows."""
 
 import math
+import random
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+import compare
 from lotline.functions import features, formatting, parsing
-from lotline.operators import (comparables, evaluation, preprocessing, profiles, report,
+from lotline.operators import (comparables, evaluation, preprocessing, profiles, quantiles, report,
                                validation)
+from lotline.plans import sales
 from lotline.sources import schemas
 
 
@@ -282,21 +287,25 @@ def test_report_flags_and_formatting(spark):
     assert neg.select(formatting.money(F.col("m"))).first()[0] == "$-1,234"
 
 
-def test_exact_median_by_range_narrowing(spark, monkeypatch):
-    import random
-    import statistics
-    from lotline.operators import quantiles
-    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 40)
-    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 0)
+@pytest.fixture(params=["one range", "many ranges"])
+def ranges(spark, request):
+    """Without adaptive plans even few rows are sorted into several ranges."""
+    spark.conf.set("spark.sql.adaptive.enabled", str(request.param == "one range").lower())
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_exact_medians(spark, ranges):
     rng = random.Random(7)
     cases = [[1.0, 2.0, 3.0, 10.0], [rng.gauss(0, 1) for _ in range(3001)],
              [float(rng.randint(0, 5)) for _ in range(2000)],
              [rng.random() * 1e6 for _ in range(1500)] + [1.7e308, -1.7e308]]
     for vals in cases:
         df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
-        assert quantiles.exact_median(df, "x") == statistics.median(vals)
+        assert quantiles.exact_medians(df, ["x"]) == {"x": statistics.median(vals)}
     empty = spark.createDataFrame([(None,)], "x double")
     assert quantiles.exact_medians(empty, ["x"]) == {"x": None}
+    assert quantiles.exact_medians(spark.createDataFrame([(1.7e308,)] * 2, "x double"), ["x"]) == {"x": 1.7e308}
 
 
 def test_csv_sales_reader_maps_missing_tokens(spark, tmp_path):
@@ -340,7 +349,6 @@ def test_select_and_coerce(spark):
 
 
 def test_reader_rejects_a_file_with_other_columns_or_types(spark, tmp_path):
-    import pytest
     from lotline.sources import tables
     wrong = tmp_path / "home_sales.parquet"
     spark.createDataFrame([(1, "x")], "Id string, Neighborhood string").write.parquet(str(wrong))
@@ -348,28 +356,19 @@ def test_reader_rejects_a_file_with_other_columns_or_types(spark, tmp_path):
         tables.read_home_sales(spark, str(tmp_path))
 
 
-def test_group_medians_by_narrowing(spark, monkeypatch):
-    import random
-    import pandas as pd
-    from lotline.operators import quantiles
-    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 25)
-    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 40)
+def test_group_medians(spark, ranges):
     rng = random.Random(11)
-    rows = [(g, round(rng.gauss(g, 2), 3)) for g, n in [(0, 7), (1, 900), (2, 1501), (3, 60)]
+    rows = [(g, round(rng.gauss(g, 2), 3), rng.randint(0, 3)) for g, n in [(0, 7), (1, 900), (2, 1501), (3, 60)]
             for _ in range(n)]
-    rows += [(2, 1e300), (2, -1e300), (1, None), (None, 3.0)]
-    df = spark.createDataFrame(rows, "g int, x double")
-    got = {r["g"]: r["median"] for r in quantiles.group_medians(df, "g", "x").collect()}
-    frame = pd.DataFrame([r for r in rows if None not in r], columns=["g", "x"])
-    assert got == frame.groupby("g")["x"].median().to_dict()
-
-
-def test_cluster_profiles_through_narrowing_match_duckdb(spark, small, monkeypatch):
-    import compare
-    from lotline.operators import quantiles
-    from lotline.plans import sales
-    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 50)
-    monkeypatch.setattr(quantiles, "MAP_MEDIAN_LIMIT", 10)
+    rows += [(2, 1e300, 1), (2, -1e300, None), (1, None, 2), (None, 3.0, 3), (4, None, None)]
+    df = spark.createDataFrame(rows, "g int, x double, y int")
+    got = {r["g"]: (r["x"], r["y"]) for r in quantiles.group_medians(df, ["g"], ["x", "y"]).collect()}
+    want = {g: tuple(statistics.median(r[i] for r in rows if r[0] == g and r[i] is not None) for i in (1, 2))
+            for g in range(4)}
+    assert got == want
+
+
+def test_cluster_profiles_from_many_ranges_match_duckdb(spark, small, ranges):
     got = compare.spark_rows(sales.cluster_profiles(spark, small))
     want = compare.duck_rows(compare.duck(small), sales.CLUSTER_PROFILES_SQL)
     assert compare.mismatches(got, want, ["Cluster"]) == []
