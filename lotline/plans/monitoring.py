@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.operators import cleaning, quantiles
-from lotline.plans import common
+from lotline.operators import cleaning, quantiles, validation
+from lotline.plans import common, requests
 from lotline.session import materialize
 from lotline.sources import tables
 
@@ -57,6 +59,72 @@ def late_record_report(spark: SparkSession, tables_dir: str,
                  F.max("_late").cast("int").alias("max_months_late")))
 
 
+def request_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote and appraisal requests per hour of arrival (UTC) and validation outcome.
+
+    Sizes the valuation service. ``share`` is the outcome's part of the hour's requests of a kind.
+    """
+    kinds = {"quote": common.validated_quotes, "appraisal": common.validated_appraisals}
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    parts = [read(spark, tables_dir).select(F.lit(kind).alias("kind"), hour.alias("hour"),
+                                            F.coalesce("error", F.lit("ok")).alias("outcome"))
+             for kind, read in kinds.items()]
+    counts = parts[0].unionByName(parts[1]).groupBy("kind", "hour", "outcome").agg(
+        F.count("*").alias("requests"))
+    return (counts.withColumn("hour_requests", F.sum("requests").over(Window.partitionBy("kind", "hour")))
+            .withColumn("share", F.col("requests") / F.col("hour_requests")))
+
+
+def standard_neighborhood_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard name of every spelling of a neighborhood in sales and requests.
+
+    Spellings that differ only in outer white space and the case of A-Z are one neighborhood; the
+    one with the most sales is the standard (null if none has a sale).
+    """
+    sales = cleaning.clean_sales(tables.read_home_sales(spark, tables_dir), ["Neighborhood"])
+    asked = [validation.first_copy(read(spark, tables_dir), ["Neighborhood"])
+             for read in (tables.read_quote_requests, tables.read_appraisal_requests)]
+    uses = [rows.select(F.col("Neighborhood").alias("spelling"), F.lit(sale).alias("sale"))
+            for rows, sale in ((sales, 1), (asked[0], 0), (asked[1], 0))]
+    bare = F.translate(F.btrim("spelling", F.lit(" \t\n\v\f\r")), string.ascii_uppercase, string.ascii_lowercase)
+    counts = (uses[0].unionByName(uses[1]).unionByName(uses[2]).where("spelling IS NOT NULL")
+              .groupBy("spelling").agg(F.sum("sale").alias("sales"),
+                                       F.sum(1 - F.col("sale")).alias("requests"))
+              .withColumn("bare", bare))
+    best = counts.where("sales > 0").groupBy("bare").agg(
+        F.min(F.struct(-F.col("sales"), "spelling"))["spelling"].alias("standard_name"))
+    return counts.join(best, "bare", "left").select("spelling", "standard_name", "sales", "requests")
+
+
+REQUEST_VOLUME_BY_HOUR_SQL = "WITH " + common.VALIDATED_QUOTES_SQL + ",\n" + requests.VALIDATED_APPRAISALS_SQL + """,
+outcomes AS (
+  SELECT 'quote' AS kind, date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, coalesce(error, 'ok') AS outcome FROM validated_q
+  UNION ALL
+  SELECT 'appraisal', date_trunc('hour', received_at AT TIME ZONE 'UTC'), coalesce(error, 'ok') FROM validated_a
+)
+SELECT kind, hour, outcome, count(*) AS requests,
+       CAST(sum(count(*)) OVER (PARTITION BY kind, hour) AS BIGINT) AS hour_requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY kind, hour) AS share
+FROM outcomes GROUP BY 1, 2, 3"""
+
+STANDARD_NEIGHBORHOOD_NAMES_SQL = """WITH uses AS (
+  SELECT DISTINCT 'sale' AS kind, Id AS id, Neighborhood AS spelling FROM home_sales
+  UNION ALL
+  SELECT DISTINCT 'quote', request_id, Neighborhood FROM quote_requests
+  UNION ALL
+  SELECT DISTINCT 'appraisal', request_id, Neighborhood FROM appraisal_requests
+),
+counts AS (
+  SELECT spelling, lower(trim(spelling, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS bare,
+         count(*) FILTER (WHERE kind = 'sale') AS sales, count(*) FILTER (WHERE kind <> 'sale') AS requests
+  FROM uses WHERE spelling IS NOT NULL GROUP BY 1
+)
+SELECT spelling, CASE WHEN max(sales) OVER same > 0 THEN first_value(spelling) OVER same END AS standard_name,
+       sales, requests
+FROM counts
+WINDOW same AS (PARTITION BY bare ORDER BY sales DESC, spelling
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
 SEGMENT_PRICE_BY_YEAR_SQL = "WITH " + common.SERVING_ROWS_SQL + """
 SELECT s.Neighborhood_and_Category, c.YrSold, count(*) AS sales, avg(s.SalePrice) AS mean_price,
        median(s.SalePrice) AS median_price

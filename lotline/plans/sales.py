@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lotline.operators import cleaning, profiles
 from lotline.plans import common
 from lotline.sources.datasets import dataset_path
-from lotline.sources import schemas, storage
+from lotline.sources import schemas, storage, tables
 
 
 def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +25,12 @@ def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_parquet_table(spark, root, schemas.CLEAN_SALES)
 
 
+def import_sales_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Load sales from comma-separated files under ``path`` into the clean sales table at ``root``."""
+    storage.write_parquet_table(cleaning.clean_sales(tables.read_sales_csv(spark, path)), root)
+    return storage.read_parquet_table(spark, root, schemas.CLEAN_SALES)
+
+
 def band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales with the fixed-band market category and the segment key."""
     return common.banded_sales(spark, tables_dir)

@@ -489,6 +489,23 @@ def value_appraisal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_json_documents(spark, root, schemas.APPRAISAL_RESPONSE)
 
 
+def value_posted_requests(spark: SparkSession, quotes: str, appraisals: str, tables_dir: str) -> DataFrame:
+    """Answer the requests in folders of JSON documents as clients post them.
+
+    Publishes one response per request, error records included, and returns what was published:
+    ``kind``, ``request_id``, ``error`` and ``predicted_price``. Models come from the sales in
+    ``tables_dir``.
+    """
+    art = train_all(spark, tables_dir)
+    answers = {"quote": value_quotes(spark, tables.read_requests_json(spark, quotes, "quote"), art),
+               "appraisal": value_appraisals(spark, tables.read_requests_json(spark, appraisals, "appraisal"), art)}
+    parts = [rows.select(F.lit(kind).alias("kind"), "request_id", "error", "predicted_price")
+             for kind, rows in answers.items()]
+    root = dataset_path(spark, tables_dir, "responses", "posted_requests")
+    storage.write_json_documents(parts[0].unionByName(parts[1]), root)
+    return storage.read_json_documents(spark, root, parts[0].schema)
+
+
 # DuckDB statements of the exact preprocessing results.
 _HASH = "('0x' || substr(md5('42:' || CAST(Id AS VARCHAR)), 1, 8))::BIGINT"
 _NUMERIC = models.ADVANCED_NUMERIC

@@ -130,6 +130,11 @@ def format_quote_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.format_report(valuation_report(spark, tables_dir))
 
 
+def format_neighborhood_comparisons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display text of the neighborhood comparisons of the answered quote requests."""
+    return report.format_comparisons(valuation_report(spark, tables_dir))
+
+
 def write_valuation_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON response per quote request and read the published folder back."""
     root = run_path(spark, "responses", "quote")

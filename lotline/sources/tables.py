@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline.functions import parsing
 from lotline.sources import schemas
 
 
@@ -56,28 +57,31 @@ def read_grade_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "grade_labels"), schemas.GRADE_LABELS)
 
 
-def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   null_tokens: tuple[str, ...] = ("NA", "N/A", "NULL", "null", "NaN", "")
-                   ) -> DataFrame:
-    """Read sale records from CSV with a header, as exported by spreadsheet tools.
+#: Texts that spreadsheets and data tools write for a missing value.
+MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN",
+                 "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
-    With a ``schema`` the columns are typed as declared; values that do not fit become null
-    instead of failing the read. Without one, types are inferred (a full extra pass; avoid on
-    large inputs). Common missing-value tokens are read as null.
+
+def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.CLEAN_SALES) -> DataFrame:
+    """Read the columns of ``schema`` from comma-separated files with a header line.
+
+    Columns are found by name, in any order; others are ignored. All files under ``path`` must have
+    the same header, else the read fails. Texts are kept as they are, except ``MISSING_TEXTS``,
+    which are null; a number field without a finite number is null too. Quotes inside a quoted
+    text are doubled, and it may contain line breaks.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(~c.isin(list(null_tokens)), c)
-        cols.append(c.alias(field.name))
-    return df.select(cols)
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    found = reader.csv(path).schema
+    raw = reader.schema(found).option("enforceSchema", False).csv(path)
+
+    def typed(field: T.StructField):
+        text, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, T.StringType):
+            return F.when(~text.isin(*MISSING_TEXTS), text)
+        number = parsing.parse_number_text(text)
+        return number if isinstance(kind, T.DoubleType) else F.coalesce(text.try_cast(kind), number.try_cast(kind))
+
+    return raw.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 REQUEST_SCHEMAS = {"quote": schemas.QUOTE_REQUESTS, "appraisal": schemas.APPRAISAL_REQUESTS}
@@ -86,8 +90,19 @@ REQUEST_SCHEMAS = {"quote": schemas.QUOTE_REQUESTS, "appraisal": schemas.APPRAIS
 def read_requests_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read valuation requests posted as JSON objects, one per line.
 
-    Value fields are declared as text, so a field sent as a JSON number arrives as its text
-    (``7.9`` becomes ``"7.9"``) and goes through the same validation as form input. A missing
-    field is null; ``kind`` is ``"quote"`` or ``"appraisal"``.
+    ``kind`` is ``"quote"`` or ``"appraisal"``. Value fields are declared as text, so one sent as a
+    JSON number arrives as its text and goes through the same validation as form input. Only the
+    grade of a quote differs: sent as a number it is truncated (7.9 counts as 7), while the text
+    "7.9" is no valid grade. A missing field is null.
     """
-    return spark.read.schema(REQUEST_SCHEMAS[kind]).json(path)
+    declared = REQUEST_SCHEMAS[kind]
+    if kind != "quote":
+        return spark.read.schema(declared).json(path)
+    fields = [T.StructField(f.name, T.VariantType() if f.name == "OverallQual" else f.dataType)
+              for f in declared.fields]
+    grade = F.col("OverallQual")
+    text = F.try_variant_get(grade, "$", "string")
+    is_number = F.schema_of_variant(grade).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    whole = F.coalesce(F.try_variant_get(grade, "$", "double").try_cast("int").cast("string"), F.lit("out of range"))
+    return spark.read.schema(T.StructType(fields)).json(path).withColumn(
+        "OverallQual", F.when(is_number, whole).otherwise(text))

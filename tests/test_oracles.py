@@ -45,6 +45,8 @@ CASES = [
     (evaluation, "sample_predictions", ["position"]),
     (monitoring, "segment_price_by_year", ["Neighborhood_and_Category", "YrSold"]),
     (monitoring, "late_record_report", ["Neighborhood"]),
+    (monitoring, "request_volume_by_hour", ["kind", "hour", "outcome"]),
+    (monitoring, "standard_neighborhood_names", ["spelling"]),
     (training, "log_transform_guards", []),
     (training, "log_scaled_training_rows", ["Id"]),
     (training, "median_fill_values", ["feature"]),
@@ -68,7 +70,8 @@ def test_matches_duckdb(spark, small, module, name, key):
 ODD_CASES = [c for c in CASES if c[1] in {
     "load_home_sales", "segment_mean_lot", "validate_quote_requests",
     "validate_appraisal_requests", "quarantine_bad_requests", "resolve_lot_area",
-    "nearest_comparable", "size_comparison", "price_comparison", "valuation_report"}]
+    "nearest_comparable", "size_comparison", "price_comparison", "valuation_report",
+    "request_volume_by_hour", "standard_neighborhood_names"}]
 
 
 @pytest.mark.parametrize("module,name,key", ODD_CASES, ids=[c[1] for c in ODD_CASES])

@@ -333,7 +333,7 @@ def test_json_requests_read_numbers_as_text(spark, tmp_path):
                     '{"request_id": 2, "Neighborhood": "B", "Cluster": "3", "OverallQual": "7"}\n')
     req = tables.read_requests_json(spark, str(path), "quote")
     got = {r["request_id"]: r for r in one(validation.validate_quote_requests(req))}
-    assert got[1]["error"] == "invalid_integer"
+    assert got[1]["error"] is None and got[1]["cluster"] == 2 and got[1]["quality"] == 7
     assert got[2]["error"] is None and got[2]["cluster"] == 3 and got[2]["LotArea"] is None
 
 
