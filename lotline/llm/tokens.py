@@ -34,9 +34,10 @@ def tokenizer_json(path: str | None = None) -> str:
 class _Chunks(dict):
     """Ids of each chunk of a text, as little-endian 32-bit integers.
 
-    A key stands for the chunk with one space before it. A chunk is put together from words and
-    marks, whose ids are remembered in ``parts`` (there, keys are exact). Both are emptied when
-    they reach their limits, ``limit`` parts and half as many chunks.
+    A key stands for the chunk with one space before it. Chunks with no or other white space
+    before them are in ``parts``, by their exact text. Each is put together from the ids of its
+    word and marks. Both are emptied when they reach their limits, ``limit`` chunks and a quarter as
+    many parts.
     """
 
     def __init__(self, encode: Callable[[str], bytes], limit: int):
@@ -46,10 +47,19 @@ class _Chunks(dict):
     def __missing__(self, key: str) -> bytes:
         if not key or key[0].isspace():
             raise KeyError(key)
-        first, *rest = _CHUNK.findall(key)  # more than one if there is a line break inside
-        ids = self.exact(" " + first) + b"".join(map(self.exact, rest))
+        if key.isalpha():
+            ids = self.encode(" " + key)
+        else:
+            first, *rest = _CHUNK.findall(key)  # more than one if there is a line break inside
+            word = first.rstrip(_MARKS)
+            if rest:
+                ids = self[first] + b"".join(map(self.exact, rest))
+            elif word != key and word and word[-1].isalnum():
+                ids = self[word] + self.exact(key[len(word):])
+            else:
+                ids = self.encode(" " + key)
         if len(key) <= 64:
-            if len(self) >= self.limit // 2:
+            if len(self) >= self.limit:
                 self.clear()
             self[key] = ids
         return ids
@@ -63,7 +73,7 @@ class _Chunks(dict):
                 return self.exact(word) + self.exact(chunk[len(word):])
             ids = self.encode(chunk)
             if len(chunk) <= 64:
-                if len(self.parts) >= self.limit:
+                if len(self.parts) >= self.limit // 4:
                     self.parts.clear()
                 self.parts[chunk] = ids
         return ids
@@ -85,7 +95,7 @@ class Encoder:
     tokenizer encodes each text in one call.
     """
 
-    def __init__(self, spec: str, remember: int = 800_000):
+    def __init__(self, spec: str, remember: int = 1_000_000):
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(spec)
@@ -104,7 +114,8 @@ class Encoder:
             if not chunk.lstrip(" ").isalpha() or chunk.startswith("  "):
                 return encode(chunk)
             # A word is never cut further, so that the merges alone decide.
-            word = chunk.encode().decode("latin-1").translate(letters)
+            word = (chunk.replace(" ", letters[32]) if chunk.isascii()
+                    else chunk.encode().decode("latin-1").translate(letters))
             return struct.pack(f"<{len(found := model.tokenize(word))}I", *[t.id for t in found])
 
         self._encode = encode
