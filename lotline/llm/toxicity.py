@@ -37,8 +37,26 @@ def entries_of(text: str | None) -> set[str]:
                                                      if len(w) > n}
 
 
+def _batches(**counts: Counter) -> Iterator[pa.RecordBatch]:
+    """All entries that any of the counters has, with the count of each."""
+    entries = list(set().union(*counts.values()))
+    for at in range(0, len(entries), 50_000):
+        part = entries[at:at + 50_000]
+        yield pa.RecordBatch.from_pydict(
+            {"entry": part, **{name: [seen[e] for e in part] for name, seen in counts.items()}})
+
+
+def _without_needless(found: dict[str, float]) -> list[str]:
+    """The entries without those of which a stem does as well."""
+    kept: dict[str, float] = {}
+    for entry in sorted(found, key=lambda e: (len(e), e)):
+        if not any(kept.get(entry[:n], -1.0) >= found[entry] - 1.5 for n in _STEMS if n < len(entry)):
+            kept[entry] = found[entry]
+    return list(kept)
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
-                  min_share: float = 0.02, min_weight: float = 4.5) -> dict[str, float]:
+                  min_share: float = 0.02, min_weight: float = 4.5, bar: float = 0.3) -> dict[str, float]:
     """Learn words and stems that mark toxic texts, with their log-odds as weights.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows
@@ -47,6 +65,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     copies of one text teach nothing about its words. An entry needs ``min_share`` of the toxic
     texts (three at least) and ``min_weight``; a longer one is left out where a stem of it does as
     well. Without toxic labels the lexicon is empty.
+
+    Words of less common languages are rare among all toxic texts, but not among those that score
+    below ``bar`` with the entries so far. Weaker entries are therefore learned from these, again and
+    again while that finds more texts; a fifth of these must have them. They get half their
+    log-odds, and never so much that a single hit reaches the bar.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         F.col("doc_id").alias("labeled_id"), F.col("toxic").cast("int").alias("is_toxic"))
@@ -54,7 +77,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     picked = labels.where(F.pmod(F.xxhash64("labeled_id"), F.lit(1_000_000)) < int(keep * 1_000_000))
     texts = (docs.join(F.broadcast(picked), docs.doc_id == picked.labeled_id)  # max_rows bounds it
              .select("text", "is_toxic", fingerprint("text").alias("mark"))
-             .dropDuplicates(["mark", "is_toxic"]).select("text", "is_toxic"))
+             .dropDuplicates(["mark", "is_toxic"]).select("text", "is_toxic")).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -62,11 +85,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
             for text, toxic in zip(batch.column("text").to_pylist(),
                                    batch.column("is_toxic").to_pylist()):
                 seen[toxic == 1].update(entries_of(text) | {""})  # "" counts the texts
-        entries = list(seen[0] | seen[1])
-        for at in range(0, len(entries), 50_000):
-            part = entries[at:at + 50_000]
-            yield pa.RecordBatch.from_pydict({"entry": part, "clean": [seen[0][e] for e in part],
-                                              "toxic": [seen[1][e] for e in part]})
+        yield from _batches(clean=seen[0], toxic=seen[1])
+
+    def count_missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, seen = Matcher(lexicon), Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                if matcher.score(text) < bar:
+                    seen.update(entries_of(text) | {""})
+        yield from _batches(missed=seen)
+
+    def log_odds(marked: str, n_marked: int) -> Column:
+        return (F.log((F.col(marked) + 0.5) / (n_marked + 1))
+                - F.log((F.col("clean") + 0.5) / (total.clean + 1)))
 
     counts = texts.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 2").persist()
@@ -74,19 +105,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
         total = counts.where("entry = ''").first()
         if not total:
             return {}
-        weight = (F.log((F.col("toxic") + 0.5) / (total.toxic + 1))
-                  - F.log((F.col("clean") + 0.5) / (total.clean + 1)))
         # At most 1 / min_share times the entries of one text remain.
-        found = counts.where(F.col("toxic") >= min_share * total.toxic).select(
-            "entry", weight.alias("weight")).where(f"entry != '' AND weight >= {min_weight}").collect()
+        found = {r.entry: r.weight for r in counts.where(F.col("toxic") >= min_share * total.toxic).select(
+            "entry", log_odds("toxic", total.toxic).alias("weight")).where(
+                f"entry != '' AND weight >= {min_weight}").collect()}
+        lexicon = {entry: found[entry] for entry in _without_needless(found)}
+        before = total.toxic + 1
+        while True:
+            missed = texts.where("is_toxic = 1").mapInArrow(count_missed, "entry string, missed long").groupBy(
+                "entry").agg(F.sum("missed").alias("missed")).where("missed > 2").persist()
+            try:
+                rest = missed.where("entry = ''").first()
+                if not rest or rest.missed >= before:
+                    return lexicon
+                before = rest.missed
+                rows = missed.where(F.col("missed") >= 0.2 * rest.missed).join(counts, "entry").select(
+                    "entry", log_odds("missed", rest.missed).alias("among_missed"),
+                    log_odds("toxic", total.toxic).alias("weight")).where(
+                        "entry != '' AND among_missed >= 3 AND weight > 0").collect()
+            finally:
+                missed.unpersist()
+            alone = 4 * bar / (1 - bar)  # the weight at which one hit in a short text reaches the bar
+            weights = {r.entry: min(r.weight / 2, 0.9 * alone) for r in rows if r.entry not in lexicon}
+            lexicon |= {entry: weights[entry] for entry in _without_needless(
+                {r.entry: r.among_missed for r in rows if r.entry in weights})}
     finally:
         counts.unpersist()
-    lexicon: dict[str, float] = {}
-    for row in sorted(found, key=lambda r: (len(r.entry), r.entry)):
-        if not any(lexicon.get(row.entry[:n], -1.0) >= row.weight - 1.5 for n in _STEMS
-                   if n < len(row.entry)):
-            lexicon[row.entry] = row.weight
-    return lexicon
+        texts.unpersist()
 
 
 class Matcher:
@@ -104,7 +149,10 @@ class Matcher:
             self.automaton.make_automaton()
 
     def score(self, text: str | None) -> float:
-        """From 0 to 1: the weights of all hits, against a bar that rises slowly with the length."""
+        """From 0 to 1: the weights of all words hit, against a bar that rises slowly with the length.
+
+        Of several entries that hit one word, the heaviest counts.
+        """
         if not text or not self.weights:
             return 0.0
         text, hits, harmless = fold(text), [], []
@@ -116,7 +164,11 @@ class Matcher:
                 harmless.append((first, end))
             elif not entry.endswith(" ") or end == len(text) or not text[end].isalpha():
                 hits.append((first, end, self.weights[entry]))
-        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y in harmless))
+        heaviest: dict[int, float] = {}
+        for a, b, w in hits:
+            if not any(x <= a and b <= y for x, y in harmless):
+                heaviest[a] = max(w, heaviest.get(a, 0.0))
+        total = sum(heaviest.values())
         total /= 1 + log1p(len(text) / 6000)
         return total / (total + 4)
 

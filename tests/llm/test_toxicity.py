@@ -37,6 +37,29 @@ def test_learned_entries_find_unseen_toxic_texts(spark):
                for r in truth.where("doc_id < 10000 AND toxic IS NOT NULL").collect())
 
 
+def with_rare_language(spark, seed):
+    """Few toxic texts of a second language, whose rude words are inflected and at times harmless."""
+    docs, labels, _ = labeled(spark, n=1500, seed=seed)
+    rng = random.Random(seed)
+    texts, toxic = [], []
+    for i in range(160):
+        text = ["und" + w for w in words(rng, 80)]
+        for _ in range(4 if i % 10 == 0 else i % 10 == 1):
+            text.insert(rng.randrange(80), "schlingel" + "".join(words(rng, 1)))
+        texts.append(" ".join(text))
+        toxic.append((5000 + i, int(i % 10 == 0)))
+    more = spark.createDataFrame(toxic, labels.schema)
+    return docs.union(documents(spark, texts, first_id=5000)), labels.union(more), dict(toxic)
+
+
+def test_rude_words_of_a_rare_language_are_learned(spark):
+    docs, labels, _ = with_rare_language(spark, 4)
+    lexicon = learn_lexicon(docs, labels)
+    other, _, truth = with_rare_language(spark, 8)
+    scores = other.where("doc_id >= 5000").select("doc_id", toxicity("text", lexicon).alias("score")).collect()
+    assert {r.doc_id: int(r.score >= 0.3) for r in scores} == truth
+
+
 def test_disguises_exceptions_and_length():
     match = Matcher({"moro": 8.0, "trash ": 8.0}, ("trash can",))
     assert match.score("You MORONS") == match.score("you m0r0ns") == match.score("you mоrоns") > 0.5
