@@ -67,29 +67,48 @@ class Scanner:
         if end >= 0:
             yield first, end
 
-    def identify(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Name, saving and absent words of the best notice that the block's wording confirms."""
-        words = _plain(block)
-        data = " ".join(words).encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, name) for name, (_, c) in self.notices.items()),
-                        key=lambda r: (-r[0], r[1]))
-        for saving, name in ranked:
-            if saving < self.least * min(1.0, len(" ".join(self.notices[name][0])) / max(1, len(data))):
-                continue
-            notice, absent = self.notices[name][0], []
-            for kind, a, b, _, _ in SequenceMatcher(None, notice, words, autojunk=False).get_opcodes():
-                absent += notice[a:b] if kind in ("delete", "replace") else []
-            if len(absent) <= self.missing * len(notice):
-                return name, saving, absent
-        return None
+    def _place(self, notice: list[str], words: list[str]) -> tuple[int, int, list[str]] | None:
+        """First word, end and absent words of the notice, around its longest run in the block."""
+        run = SequenceMatcher(None, notice, words, autojunk=False).find_longest_match()
+        slack = 2 + int(self.missing * len(notice))
+        start = max(0, run.b - run.a - slack)
+        near = words[start:run.b - run.a + len(notice) + slack]
+        same = [m for m in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if m.size]
+        held = {i for m in same for i in range(m.a, m.a + m.size)}
+        absent = [w for i, w in enumerate(notice) if i not in held]
+        if not same or len(absent) > self.missing * len(notice):
+            return None
+        return start + same[0].b, start + same[-1].b + same[-1].size, absent
+
+    def identify(self, block: str) -> list[tuple[str, int, int, float, list[str]]]:
+        """All notices that the block's wording confirms, in order: name, first character, end,
+        saving and absent words. No two share a word; the one that saves most goes first."""
+        found, parts = [], [list(_WORD.finditer(block))]
+        while parts:
+            spans = [m for m in parts.pop() if not m[0].isdigit()]
+            words = [m[0].lower() for m in spans]
+            data = " ".join(words).encode()
+            alone = len(self.plain.compress(data))
+            ranked = sorted(((1 - len(c.compress(data)) / alone, name)
+                             for name, (_, c) in self.notices.items()), key=lambda r: (-r[0], r[1]))
+            for saving, name in ranked:
+                notice = self.notices[name][0]
+                if saving < self.least * min(1.0, len(" ".join(notice)) / max(1, len(data))):
+                    continue
+                place = self._place(notice, words)
+                if place:
+                    first, end, absent = place
+                    found.append((name, spans[first].start(), spans[end - 1].end(), saving, absent))
+                    parts += [part for part in (spans[:first], spans[end:]) if part]
+                    break
+        return sorted(found, key=lambda f: f[1])
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """Find license notices in every whole text of ``docs`` (``doc_id``, ``text``).
 
     Returns for each row ``doc_id`` and ``licenses``, an array of the notices in order: ``name``,
-    ``first`` and ``end`` of the block (in characters, the end exclusive), ``saving``, the share of
+    ``first`` and ``end`` of its words (in characters, the end exclusive), ``saving``, the share of
     compressed bytes that the known wording saves, and ``absent``, its words that the block lacks
     (up to a tenth). Documents without notices, null and empty texts have an empty array.
     """
@@ -103,9 +122,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> D
         for texts in batches:
             rows = []
             for text in texts.to_pylist():
-                found = ((scanner.identify(text[a:b]), a, b) for a, b in scanner.blocks(text or ""))
-                rows.append([{"name": hit[0], "first": a, "end": b, "saving": hit[1], "absent": hit[2]}
-                             for hit, a, b in found if hit])
+                rows.append([{"name": name, "first": a + first, "end": a + end, "saving": saving, "absent": absent}
+                             for a, b in scanner.blocks(text or "")
+                             for name, first, end, saving, absent in scanner.identify(text[a:b])])
             yield pa.array(rows, pa.list_(item))
 
     return docs.select("doc_id", F.arrow_udf(scan, kind)("text").alias("licenses"))

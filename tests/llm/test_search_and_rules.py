@@ -95,6 +95,18 @@ def test_license_notices(spark):
     assert not any(got[i] for i in range(n + 3, len(texts)))
 
 
+def test_neighboring_notices_are_all_found():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    names = list(licenses.NOTICES)
+    for one in names:
+        for other in names:
+            text = f"{licenses.NOTICES[one]}\n{licenses.NOTICES[other]}"
+            [(a, b)] = scanner.blocks(text)
+            found = scanner.identify(text[a:b])
+            assert [f[0] for f in found] == [one, other]
+            assert found[0][2] <= len(licenses.NOTICES[one]) < found[1][1]
+
+
 def test_preference_pairs(spark):
     rng = random.Random(6)
     start = [("user", "Hi there"), ("assistant", " ".join(words(rng, 5))), ("user", "And?")]
