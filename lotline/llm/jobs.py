@@ -119,5 +119,5 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License notices of each document, with place, compression saving and absent words."""
+    """License notices of each document, with place, compression saving, absent and added words."""
     return licenses.license_notices(_read(spark, tables_dir, "documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -26,8 +27,14 @@ NOTICES = {
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+#: Words that make another license of a notice when they stand within it or are tied to its end.
+OTHER_TERMS = frozenset(
+    "affero alike commercial derivatives derivs except lesser library nc nd no noderivatives "
+    "noderivs non noncommercial not sa share sharealike".split())
+
 _CUE = re.compile(r"licen[cs]|copyright|permission|redistribut|spdx|creative commons", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
+_TIED = re.compile(r"(?:-\w+)*")
 _BREAK = re.compile(r"\n[ \t\r]*\n|(?<=[.;|])\s+(?=[A-Z(©])|\n")
 
 
@@ -67,10 +74,10 @@ class Scanner:
         if end >= 0:
             yield first, end
 
-    def _place(self, notice: list[str], words: list[str]) -> tuple[int, int, list[str]] | None:
-        """First word, end and absent words of the notice, around its longest run in the block."""
+    def _place(self, notice: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """First word, end, absent and added words of the notice, around its longest run in the block."""
         run = SequenceMatcher(None, notice, words, autojunk=False).find_longest_match()
-        slack = 2 + int(self.missing * len(notice))
+        slack = 10 + int(self.missing * len(notice))  # for words added, as in "the terms of the"
         start = max(0, run.b - run.a - slack)
         near = words[start:run.b - run.a + len(notice) + slack]
         same = [m for m in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if m.size]
@@ -78,11 +85,13 @@ class Scanner:
         absent = [w for i, w in enumerate(notice) if i not in held]
         if not same or len(absent) > self.missing * len(notice):
             return None
-        return start + same[0].b, start + same[-1].b + same[-1].size, absent
+        added = [w for m, after in pairwise(same) for w in near[m.b + m.size:after.b]]
+        return start + same[0].b, start + same[-1].b + same[-1].size, absent, added
 
-    def identify(self, block: str) -> list[tuple[str, int, int, float, list[str]]]:
+    def identify(self, block: str) -> list[tuple[str, int, int, float, list[str], list[str]]]:
         """All notices that the block's wording confirms, in order: name, first character, end,
-        saving and absent words. No two share a word; the one that saves most goes first."""
+        saving, absent and added words. No two share a word; the one that saves most goes first.
+        Wording with one of ``OTHER_TERMS`` added is another license's and confirms nothing."""
         found, parts = [], [list(_WORD.finditer(block))]
         while parts:
             spans = [m for m in parts.pop() if not m[0].isdigit()]
@@ -97,8 +106,10 @@ class Scanner:
                     continue
                 place = self._place(notice, words)
                 if place:
-                    first, end, absent = place
-                    found.append((name, spans[first].start(), spans[end - 1].end(), saving, absent))
+                    first, end, absent, added = place
+                    tied = _TIED.match(block, spans[end - 1].end())
+                    if OTHER_TERMS.isdisjoint(added + _plain(tied[0])):
+                        found.append((name, spans[first].start(), spans[end - 1].end(), saving, absent, added))
                     parts += [part for part in (spans[:first], spans[end:]) if part]
                     break
         return sorted(found, key=lambda f: f[1])
@@ -109,12 +120,15 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> D
 
     Returns for each row ``doc_id`` and ``licenses``, an array of the notices in order: ``name``,
     ``first`` and ``end`` of its words (in characters, the end exclusive), ``saving``, the share of
-    compressed bytes that the known wording saves, and ``absent``, its words that the block lacks
-    (up to a tenth). Documents without notices, null and empty texts have an empty array.
+    compressed bytes that the known wording saves, ``absent``, its words that the text lacks (up to
+    a tenth), and ``added``, words that the text has in between. Documents without notices, null and
+    empty texts have an empty array.
     """
-    kind = "array<struct<name: string, first: int, end: int, saving: double, absent: array<string>>>"
+    kind = ("array<struct<name: string, first: int, end: int, saving: double, absent: array<string>, "
+            "added: array<string>>>")
     item = pa.struct([("name", pa.string()), ("first", pa.int32()), ("end", pa.int32()),
-                      ("saving", pa.float64()), ("absent", pa.list_(pa.string()))])
+                      ("saving", pa.float64()), ("absent", pa.list_(pa.string())),
+                      ("added", pa.list_(pa.string()))])
     wordings = notices or NOTICES
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,9 +136,10 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> D
         for texts in batches:
             rows = []
             for text in texts.to_pylist():
-                rows.append([{"name": name, "first": a + first, "end": a + end, "saving": saving, "absent": absent}
+                rows.append([{"name": name, "first": a + first, "end": a + end, "saving": saving,
+                              "absent": absent, "added": added}
                              for a, b in scanner.blocks(text or "")
-                             for name, first, end, saving, absent in scanner.identify(text[a:b])])
+                             for name, first, end, saving, absent, added in scanner.identify(text[a:b])])
             yield pa.array(rows, pa.list_(item))
 
     return docs.select("doc_id", F.arrow_udf(scan, kind)("text").alias("licenses"))

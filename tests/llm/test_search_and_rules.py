@@ -107,6 +107,16 @@ def test_neighboring_notices_are_all_found():
             assert found[0][2] <= len(licenses.NOTICES[one]) < found[1][1]
 
 
+def test_added_words_that_make_another_license():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    for text in ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                 "This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "Licensed under CC BY-NC-SA 4.0."):
+        assert scanner.identify(text) == []
+    [(name, *_, added)] = scanner.identify("Licensed under the terms of the Apache License, Version 2.0.")
+    assert name == "Apache" and sorted(added) == ["of", "terms", "the"]
+
+
 def test_preference_pairs(spark):
     rng = random.Random(6)
     start = [("user", "Hi there"), ("assistant", " ".join(words(rng, 5))), ("user", "And?")]
