@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import (decontamination, licenses, nearest, packing, personal_data, simhash,
-                         token_files, toxicity, url_rules)
+from lotline.llm import (decontamination, divergence, licenses, mixing, nearest, packing, personal_data,
+                         resampling, simhash, token_files, toxicity, url_rules)
 from lotline.llm.tokens import tokenizer_json
 from lotline.session import fresh_path
 
@@ -121,3 +121,22 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices of each document, with place, compression saving, absent and added words."""
     return licenses.license_notices(_read(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each source of a language, how much every other source differs from it in its words, and
+    the ten words that set it apart from the language as a whole."""
+    return divergence.source_divergence(_read(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus, in which
+    sources weigh 3, 1 and 2 in turn and none is used more than twice."""
+    return mixing.mix_sources(_read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5,
+                              max_epochs=2)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all documents of 20 words or more that is drawn for its likeness to the benchmark."""
+    return resampling.resample(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"),
+                               percent=10, max_words=1, min_words=20, seed=2024)
