@@ -21,7 +21,7 @@ from lotline.session import materialize
 #: Terms are runs of letters a-z and all characters beyond ASCII, after lower-casing A-Z.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 _TEXT_BYTES = 16 << 20  # of text whose terms a task counts before it passes the counts on
-_POSTINGS = 500_000  # about so many pairs of a term and a source are compared in one task
+_POSTINGS = 100_000  # about so many pairs of a term and a source are compared in one task
 
 _SCALE = 1_000_000_000
 

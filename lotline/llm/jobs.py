@@ -64,9 +64,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document has personal data: counts and a digest of the spans in a fixed format,
     and all spans, with those that learned patterns add, as ``kind:first:end``."""
-    docs = _read(spark, tables_dir, "documents")
-    found = docs.select("doc_id", personal_data.personal_data(
-        "text", personal_data.learn_patterns(docs)).alias("found"))
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn_patterns(docs), "found")
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.session import materialize
 
-_RANGE_ROWS = 200_000  # documents of a source whose sizes are summed up in one task, about
+_RANGE_ROWS = 5_000  # documents of a source whose sizes are summed up in one task, about
 
 
 def n_words(text: Column | str) -> Column:

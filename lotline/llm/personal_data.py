@@ -8,12 +8,15 @@ further identifiers that the fixed formats miss, such as a mistyped card number.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.columns import unused
 from lotline.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -24,9 +27,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: What a pattern may mark, by kind: looser forms than the seeds'.
+#: What a pattern may mark, by kind: looser forms than the seeds'. Addresses are found from their sign.
+_LOOSE_LOCAL = re.compile(r"[\w.%+-]*")
+_LOOSE_DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)*")
 _LOOSE = (
-    ("email", re.compile(r"[\w.%+-]*+@[\w-]+(?:\.[\w-]+)*")),
     ("ip", re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![\w:])")),
     ("number", re.compile(r"(?<![\w.])[0-9(][0-9() ./-]{5,30}[0-9](?!\w)")),
 )
@@ -51,7 +55,7 @@ def seeds_of(text: str) -> list[Span]:
         done = match.end() if match else at + 1
         at = text.find("@", done)
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
@@ -63,38 +67,66 @@ def seeds_of(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _loose_addresses(text: str) -> Iterator[tuple[int, int]]:
+    at, done = text.find("@"), 0
+    while at >= 0:
+        match = _LOOSE_DOMAIN.match(text, at)
+        if match:
+            yield at - _LOOSE_LOCAL.match(text[done:at][::-1]).end(), match.end()
+        done = match.end() if match else at + 1
+        at = text.find("@", done)
+
+
 def _loose_of(text: str, seeds: list[Span]) -> list[tuple[tuple[str, ...], int, int]]:
     """Spans apart from the seeds that could be identifiers, each with the kinds it may have."""
-    taken, found = [s[1:] for s in seeds], []
+    found: list[tuple[tuple[str, ...], int, int]] = []
+
+    def free(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Those that overlap nothing found before; spans of one form never overlap each other."""
+        taken = sorted([s[1:] for s in seeds] + [f[1:] for f in found])
+        starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+        return [(a, b) for a, b in spans if reach[bisect_left(starts, b)] <= a]
+
+    found += [(("email",), a, b) for a, b in free(_loose_addresses(text))]
     for kind, form in _LOOSE:
-        for m in form.finditer(text) if kind == "number" or "@:"[kind == "ip"] in text else ():
-            if any(a < m.end() and m.start() < b for a, b in taken):
-                continue
-            digits = sum(map(str.isdigit, m[0]))
+        for a, b in free(m.span() for m in form.finditer(text)) if kind == "number" or ":" in text else ():
+            digits = sum(map(str.isdigit, text[a:b]))
             kinds = (kind,) if kind != "number" else tuple(
                 k for k, least, most in (("card", 12, 19), ("phone", 7, 15)) if least <= digits <= most)
             if kinds:
-                found.append((kinds, *m.span()))
-                taken.append(m.span())
+                found.append((kinds, a, b))
     return found
 
 
-def _pattern(text: str, start: int) -> str | None:
-    """The two words or signs in front of a span; None if there are not two."""
-    cues = _CUE.findall(text[max(0, start - 48):start].lower())[-2:]
-    return " ".join(cues) if len(cues) == 2 else None
+def _patterns(text: str, starts: list[int]) -> dict[int, str | None]:
+    """The two words or signs in front of each place; None where there are not two.
+
+    Each search goes back until it has two whole words, but no farther than the place before, whose own
+    words then count. So the whole text is read once at most, however long its words are.
+    """
+    found, words, done = {}, [], 0
+    for start in sorted(set(starts)):
+        size, first = 48, -1
+        while first != done:
+            first = max(done, start - size)
+            cues = list(_CUE.finditer(text, first, start))[-2:]
+            if len(cues) == 2 and cues[0].start() > first:
+                break
+            size *= 4
+        words = ([] if len(cues) == 2 else words) + [m[0].lower() for m in cues]
+        words, done = words[-2:], start
+        found[start] = " ".join(words) if len(words) == 2 else None
+    return found
 
 
-def learn_patterns(docs: DataFrame, rounds: int = 3, min_score: float = 0.8,
-                   max_patterns: int = 100_000) -> dict[str, str]:
-    """Patterns that reliably stand before one kind of personal data, with that kind.
+def learn_patterns(docs: DataFrame, rounds: int = 3, min_score: float = 0.8) -> DataFrame:
+    """Patterns that reliably stand before one kind of personal data: ``pattern`` and ``kind``.
 
     ``docs`` has a column ``text``; nulls count as empty. All distinct pairs of a pattern and an
     instance form a graph. In each round a pattern's score for a kind is the sum of its instances'
     scores over their number plus one, and an instance that is no seed gets the chance that at
     least one of its patterns is right. A pattern needs ``min_score``, hence several different
-    instances. The ``max_patterns`` with the most instances are kept, which bounds what later
-    travels to each task.
+    instances.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +134,9 @@ def learn_patterns(docs: DataFrame, rounds: int = 3, min_score: float = 0.8,
             rows = set()
             for text in batch.column("text").to_pylist():
                 seeds = seeds_of(text or "")
-                spans = [(kind, a, b) for kind, a, b in seeds]
-                spans += [(None, a, b) for _, a, b in _loose_of(text or "", seeds)]
-                rows.update((pattern, text[a:b].lower(), kind) for kind, a, b in spans
-                            if (pattern := _pattern(text, a)))
+                spans = [*seeds, *((None, a, b) for _, a, b in _loose_of(text or "", seeds))]
+                before = _patterns(text, [a for _, a, _ in spans]) if spans else {}
+                rows.update((before[a], text[a:b].lower(), kind) for kind, a, b in spans if before[a])
             columns = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns],
                                              ["pattern", "instance", "seed"])
@@ -127,54 +158,68 @@ def learn_patterns(docs: DataFrame, rounds: int = 3, min_score: float = 0.8,
               .alias(k) for k in KINDS]))
     # Only seeds vouch for a pattern in the end: guesses helped to rank it, not to prove it.
     proven = edges.groupBy("pattern").agg(
-        F.count("*").alias("n"), F.sum(F.col("is_seed").cast("int")).alias("n_seeds"),
+        F.sum(F.col("is_seed").cast("int")).alias("n_seeds"),
         *[(F.sum(k) / (F.count("*") + 1)).alias(k) for k in KINDS])
     best = F.greatest(*KINDS)
     kind = F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS])
-    rows = (proven.where((best >= min_score) & (F.col("n_seeds") >= 3))
-            .orderBy(F.desc("n"), "pattern").limit(max_patterns)
-            .select("pattern", kind.alias("kind")).collect())
-    return {r.pattern: r.kind for r in rows}
+    return materialize(proven.where((best >= min_score) & (F.col("n_seeds") >= 3)).select("pattern", kind.alias("kind")))
+
+
+def marked_spans(text: str | None, patterns: dict[str, str]) -> list[Span]:
+    """Spans that patterns mark, apart from the seeds."""
+    loose = _loose_of(text, seeds_of(text)) if patterns and text else []
+    before = _patterns(text, [a for _, a, _ in loose]) if loose else {}
+    return [(kind, a, b) for kinds, a, b in loose if (kind := patterns.get(before[a])) in kinds]
 
 
-def spans_of(text: str | None, patterns: dict[str, str]) -> tuple[list[Span], list[Span]]:
-    """The seeds of a text, and all its spans including those that patterns mark."""
-    seeds = seeds_of(text) if text else []
-    if not patterns or not text:
-        return seeds, seeds
-    more = [(kind, a, b) for kinds, a, b in _loose_of(text, seeds)
-            if (kind := patterns.get(_pattern(text, a))) in kinds]
-    return seeds, sorted(seeds + more, key=lambda s: (s[1], KINDS.index(s[0])))
+_SPAN = pa.struct([("kind", pa.string()), ("first", pa.int32()), ("end", pa.int32())])
+_SPANS = "array<struct<kind: string, first: int, end: int>>"
 
 
-def personal_data(text: Column | str, patterns: dict[str, str]) -> Column:
-    """Column with the ``seeds`` and all ``spans`` of a text column, as arrays of ``kind``,
-    ``first`` and ``end`` (in characters, the end exclusive). Null and empty texts have none."""
-    span = pa.struct([("kind", pa.string()), ("first", pa.int32()), ("end", pa.int32())])
-    result = pa.struct([("seeds", pa.list_(span)), ("spans", pa.list_(span))])
-    keys = ("kind", "first", "end")
+def _in_order(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
-    def find(texts: pa.Array) -> pa.Array:
-        return pa.array([{name: [dict(zip(keys, s)) for s in spans]
-                          for name, spans in zip(("seeds", "spans"), spans_of(t, patterns))}
-                         for t in texts.to_pylist()], result)
 
-    one = "array<struct<kind: string, first: int, end: int>>"
-    # Not to be run again for each later use of its result.
-    return F.arrow_udf(find, f"struct<seeds: {one}, spans: {one}>").asNondeterministic()(text)
+def find_personal_data(docs: DataFrame, patterns: DataFrame, column: str,
+                       part_patterns: int = 100_000) -> DataFrame:
+    """Add a ``column`` with the ``seeds`` and all ``spans`` of the column ``text``.
+
+    Both are arrays of ``kind``, ``first`` and ``end`` (in characters, the end exclusive); null and empty
+    texts have none. The patterns travel to every task. They are therefore cut into parts of about
+    ``part_patterns`` by a hash, normally one, and the documents are scanned once for each part.
+    """
+    result, keys = pa.struct([("seeds", pa.list_(_SPAN)), ("spans", pa.list_(_SPAN))]), ("kind", "first", "end")
+
+    def finder(part: dict[str, str]):
+        def find(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+            rows = []
+            for text, old in zip(texts.to_pylist(), earlier.to_pylist()):
+                seeds = seeds_of(text) if text else []
+                more = [tuple(s.values()) for s in old["spans"]] if old else seeds
+                both = {"seeds": seeds, "spans": _in_order([*more, *marked_spans(text, part)])}
+                rows.append({name: [dict(zip(keys, s)) for s in spans] for name, spans in both.items()})
+            return pa.array(rows, result)
+        # Not to be run again for each later use of its result.
+        return F.arrow_udf(find, f"struct<seeds: {_SPANS}, spans: {_SPANS}>").asNondeterministic()
+
+    parts = 1 + patterns.count() // part_patterns
+    found = docs.withColumn(column, F.lit(None).cast(f"struct<seeds: {_SPANS}, spans: {_SPANS}>"))
+    for part in range(parts):
+        rows = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()
+        found = (materialize(found) if part else found).withColumn(
+            column, finder({r.pattern: r.kind for r in rows})("text", F.col(column)))
+    return found
 
 
-def masked(text: str | None, patterns: dict[str, str]) -> str | None:
+def masked(text: str | None, spans: list[Span]) -> str | None:
     """The text with every span replaced by its kind in brackets; of spans that overlap, the first
     names the kind of the whole."""
-    if not text:
-        return text
     parts, at = [], 0
-    for kind, first, end in spans_of(text, patterns)[1]:
+    for kind, first, end in spans:
         if first >= at:
             parts += [text[at:first], f"[{kind}]"]
         at = max(at, end)
-    return "".join([*parts, text[at:]])
+    return "".join([*parts, text[at:]]) if parts else text
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -182,9 +227,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     All other columns stay as they are; null and empty texts do too.
     """
-    patterns = learn_patterns(docs)
+    column = unused(docs, "personal_data")
 
-    def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([masked(t, patterns) for t in texts.to_pylist()], pa.string())
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([masked(t, [tuple(s.values()) for s in found])
+                         for t, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    return docs.withColumn("text", F.arrow_udf(mask, "string")("text"))
+    found = find_personal_data(docs, learn_patterns(docs), column)
+    return found.withColumn("text", F.arrow_udf(mask, "string")("text", f"{column}.spans")).select(*docs.columns)

@@ -91,14 +91,14 @@ class Encoder:
     """Encodes whole texts exactly as the tokenizer does, without adding special tokens.
 
     A byte-level tokenizer always cuts where white space follows other characters, so the
-    chunks between those places are encoded alone and their ids remembered. Any other kind of
-    tokenizer encodes each text in one call.
+    chunks between those places are encoded alone and their ids remembered. A text that holds an added
+    token such as an end mark, or any other kind of tokenizer, is encoded in one call.
     """
 
     def __init__(self, spec: str, remember: int = 1_000_000):
         tokenizer = Tokenizer.from_str(spec)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(spec)
+        self.added = [token["content"] for token in parts.get("added_tokens") or ()]
         split = parts.get("pre_tokenizer") or {}
         self.by_chunk = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space"))
@@ -125,7 +125,7 @@ class Encoder:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
-        if not self.by_chunk:
+        if not self.by_chunk or any(token in text for token in self.added):
             return self._encode(text)
         first, *rest = text.split(" ")
         chunks = self._chunks

@@ -75,7 +75,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
         F.col("doc_id").alias("labeled_id"), F.col("toxic").cast("int").alias("is_toxic"))
     keep = min(1.0, max_rows / max(1, labels.count()))
     picked = labels.where(F.pmod(F.xxhash64("labeled_id"), F.lit(1_000_000)) < int(keep * 1_000_000))
-    texts = (docs.join(F.broadcast(picked), docs.doc_id == picked.labeled_id)  # max_rows bounds it
+    texts = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labeled_id"))  # max_rows bounds it
              .select("text", "is_toxic", fingerprint("text").alias("mark"))
              .dropDuplicates(["mark", "is_toxic"]).select("text", "is_toxic")).persist()
 

@@ -102,7 +102,7 @@ def targets_by_hand(sizes, weights, share, limit):
 
 
 @pytest.mark.parametrize("weights, share, limit, range_rows", [
-    ((3, 1, 2), 1.5, 2, 200_000), ((3, 1, 2), 1.5, 2, 7), ((1,), 0.3, 1, 20), ((1, 50), 2.9, 3, 20)])
+    ((3, 1, 2), 1.5, 2, 5_000), ((3, 1, 2), 1.5, 2, 7), ((1,), 0.3, 1, 20), ((1, 50), 2.9, 3, 20)])
 def test_each_source_gives_exactly_its_target(spark, monkeypatch, weights, share, limit, range_rows):
     monkeypatch.setattr(mixing, "_RANGE_ROWS", range_rows)
     data = rows() + rows()[:30]

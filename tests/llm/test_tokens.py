@@ -15,7 +15,6 @@ from lotline.session import fresh_path
 
 SPEC = tokenizer_json()
 WHOLE = Tokenizer.from_str(SPEC)
-WHOLE.encode_special_tokens = True
 ENCODER = Encoder(SPEC, remember=50)
 
 
@@ -29,7 +28,7 @@ def unpack(ids):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(["word", "Word", "don't", "'s", " ", "  ", "\n", "\t", ".", ",.", "12",
-                                 "é", " ", "\x1c", "\0", "漢", "!?", "²"]), max_size=12))
+                                 "é", " ", "\x1c", "\0", "漢", "!?", "²", "<|endoftext|>", "<|endof"]), max_size=12))
 def test_chunks_give_the_ids_of_the_whole_text(parts):
     text = "".join(parts)
     assert unpack(ENCODER(text)) == ids_of(text)
