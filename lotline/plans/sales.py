@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lotline.operators import cleaning, profiles
 from lotline.plans import common
 from lotline.sources.datasets import dataset_path
-from lotline.sources import schemas, storage, tables
+from lotline.sources import batched, schemas, storage, tables
 
 
 def load_home_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +31,15 @@ def import_sales_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
     return storage.read_parquet_table(spark, root, schemas.CLEAN_SALES)
 
 
+def compact_sales(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the batches of sales at ``target`` into few files by Id, while others go on reading.
+
+    Returns the clean sales, one row per Id, with ``file``, the number of the file that holds each.
+    """
+    batched.merge_batches(spark, target, schemas.CLEAN_SALES, ["Id"])
+    return batched.with_file_number(batched.read_batches(spark, target, schemas.CLEAN_SALES), "Id")
+
+
 def band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales with the fixed-band market category and the segment key."""
     return common.banded_sales(spark, tables_dir)

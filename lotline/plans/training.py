@@ -50,9 +50,9 @@ def _fit(pipeline, rows: DataFrame):
         rows.unpersist()
 
 
-def save_model(spark: SparkSession, model: PipelineModel, root: str) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, root: str, label: str | None = None) -> str:
     """Publish a fitted pipeline as a new version under ``root``; returns its folder."""
-    return versioned.publish(spark, root, lambda folder: model.write().save(folder))
+    return versioned.publish(spark, root, lambda folder: model.write().save(folder), label)
 
 
 def load_model(spark: SparkSession, root: str) -> PipelineModel:
@@ -63,7 +63,8 @@ def load_model(spark: SparkSession, root: str) -> PipelineModel:
 @dataclass
 class Fit:
     model: PipelineModel
-    root: str
+    root: str    # where the newest version serves
+    folder: str  # this version
     train: DataFrame
     test: DataFrame
 
@@ -205,13 +206,14 @@ def learned_snapshot(spark: SparkSession, tables_dir: str) -> str:
     return _fitted(spark, tables_dir, "snapshot", build)
 
 
-def _fit_or_load(spark: SparkSession, root: str, pipeline, rows: DataFrame) -> PipelineModel:
-    """The model published under ``root`` for these tables, or a new fit that is published."""
-    if versioned.latest(spark, root) is not None:
-        return load_model(spark, root)
+def fit_or_load(spark: SparkSession, root: str, pipeline, rows: DataFrame,
+                label: str | None = None) -> tuple[PipelineModel, str]:
+    """The model published under ``root`` with this label, or a new fit that is published; and its folder."""
+    folder = versioned.latest(spark, root, label)
+    if folder is not None:
+        return PipelineModel.load(folder), folder
     model = _fit(pipeline, rows)
-    save_model(spark, model, root)
-    return model
+    return model, save_model(spark, model, root, label)
 
 
 def cluster_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,8 +238,8 @@ def _simple_fit(spark, tables_dir, kind: str, banded: DataFrame) -> Fit:
         train = rows.where(~F.col("held_out"))
         test = rows.where(F.col("held_out"))
         root = dataset_path(spark, tables_dir, "models", kind)
-        model = _fit_or_load(spark, root, models.simple_pipeline(), train)
-        return Fit(model, root, train, test)
+        model, folder = fit_or_load(spark, root, models.simple_pipeline(), train)
+        return Fit(model, root, folder, train, test)
     return _fitted(spark, tables_dir, kind, build)
 
 
@@ -283,25 +285,30 @@ def simple_request_prices(model: PipelineModel, valid: DataFrame, lots: DataFram
 # -- advanced model ---------------------------------------------------------------------------
 
 def advanced(spark, tables_dir) -> Fit:
+    """The advanced model fitted on the training side, for evaluation."""
     def build():
         rows = evaluation.with_split(models.with_label(_advanced_rows(spark, tables_dir),
                                                        _guards(spark, tables_dir)))
         train = rows.where(~F.col("held_out"))
         test = rows.where(F.col("held_out"))
-        root = dataset_path(spark, tables_dir, "models", "advanced_evaluated")
-        model = _fit_or_load(spark, root, models.advanced_pipeline(_guards(spark, tables_dir)),
-                             train)
-        return Fit(model, root, train, test)
+        root = dataset_path(spark, tables_dir, "models", "advanced")
+        model, folder = fit_or_load(spark, root, advanced_pipeline(spark, tables_dir), train, "evaluated")
+        return Fit(model, root, folder, train, test)
     return _fitted(spark, tables_dir, "advanced", build)
 
 
+def advanced_pipeline(spark, tables_dir) -> Pipeline:
+    """The unfitted advanced model, with the log decisions for these tables."""
+    return models.advanced_pipeline(_guards(spark, tables_dir))
+
+
 def refit(spark, tables_dir) -> Fit:
+    """The advanced model fitted on every row; it takes the place of the evaluated one."""
     def build():
+        root = advanced(spark, tables_dir).root
         rows = models.with_label(_advanced_rows(spark, tables_dir), _guards(spark, tables_dir))
-        root = dataset_path(spark, tables_dir, "models", "advanced")
-        model = _fit_or_load(spark, root, models.advanced_pipeline(_guards(spark, tables_dir)),
-                             rows)
-        return Fit(model, root, rows, rows)
+        model, folder = fit_or_load(spark, root, advanced_pipeline(spark, tables_dir), rows, "refit")
+        return Fit(model, root, folder, rows, rows)
     return _fitted(spark, tables_dir, "refit", build)
 
 
@@ -360,7 +367,7 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, fit, score in [("simple", banded_simple(spark, tables_dir), models.score_simple),
                              ("advanced", advanced(spark, tables_dir), models.score_advanced)]:
         before = score(fit.model, fit.test).select("Id", F.col("predicted").alias("before"))
-        reloaded = PipelineModel.read().session(fresh).load(versioned.require_latest(fresh, fit.root))
+        reloaded = PipelineModel.read().session(fresh).load(fit.folder)
         after = score(reloaded, fit.test).select("Id", F.col("predicted").alias("after"))
         parts.append(before.join(after, "Id").select(F.lit(name).alias("model"), "Id",
                                                      "before", "after"))

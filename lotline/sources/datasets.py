@@ -1,9 +1,9 @@
 """Where a job's outputs for one version of the input tables live.
 
 Outputs (models, snapshots, lookups) are kept under a tag of the tables they are made from: every
-data file's location, size and modification time, and a hash of the package's code. A later run
+data file's location, size and modification time, and a hash of the code that makes them. A later run
 over the same files and code finds the published models and reuses them; a file added, changed or
-removed anywhere under a table, or any change to the code, gives a new tag. Requests are only ever
+removed anywhere under a table, or any change to that code, gives a new tag. Requests are only ever
 answered, never learned from, so their tables are not part of it.
 """
 
@@ -19,16 +19,16 @@ from lotline.sources import tables
 
 LEARNED_FROM = ("home_sales", "grade_labels")
 _PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_MAKES_OUTPUTS = ("functions", "operators", "plans", "sources")
 
 
 def _code_hash() -> str:
-    """Hash of every Python source file of the package, in a fixed order."""
+    """Hash of every Python source file that outputs may depend on, in a fixed order."""
     digest = hashlib.sha1()
-    for folder, subfolders, files in sorted(os.walk(_PACKAGE)):
-        subfolders.sort()
-        for name in sorted(f for f in files if f.endswith(".py")):
-            digest.update(name.encode())
-            with open(os.path.join(folder, name), "rb") as handle:
+    for part in _MAKES_OUTPUTS:
+        for name in sorted(f for f in os.listdir(os.path.join(_PACKAGE, part)) if f.endswith(".py")):
+            digest.update(f"{part}/{name}".encode())
+            with open(os.path.join(_PACKAGE, part, name), "rb") as handle:
                 digest.update(handle.read())
     return digest.hexdigest()
 

@@ -87,8 +87,25 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = schema
 REQUEST_SCHEMAS = {"quote": schemas.QUOTE_REQUESTS, "appraisal": schemas.APPRAISAL_REQUESTS}
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Posted documents, one per line, with what makes one unreadable.
+
+    Returns ``document``, the text exactly as posted, and ``reason``: ``not_json`` if it is not one
+    complete JSON value, ``not_object`` if it is another value than an object, ``no_request_id`` if the
+    object has no integer of that name, and null for readable documents.
+    """
+    text = F.col("document")
+    # Only one complete value can stand alone both in a list and in an object.
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1))
+    reason = (F.when(~F.coalesce(alone, F.lit(False)), "not_json")
+              .when(F.json_object_keys(text).isNull(), "not_object")
+              .when(F.from_json(text, "request_id long")["request_id"].isNull(), "no_request_id"))
+    return spark.read.text(path).select(F.col("value").alias("document")).withColumn("reason", reason)
+
+
 def read_requests_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read valuation requests posted as JSON objects, one per line.
+    """Read valuation requests posted as JSON objects, one per line; unreadable documents are left out.
 
     ``kind`` is ``"quote"`` or ``"appraisal"``. Value fields are declared as text, so one sent as a
     JSON number arrives as its text and goes through the same validation as form input. Only the
@@ -96,13 +113,14 @@ def read_requests_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
     "7.9" is no valid grade. A missing field is null.
     """
     declared = REQUEST_SCHEMAS[kind]
+    readable = read_documents(spark, path).where("reason IS NULL")
     if kind != "quote":
-        return spark.read.schema(declared).json(path)
+        return readable.select(F.from_json("document", declared).alias("_r")).select("_r.*")
     fields = [T.StructField(f.name, T.VariantType() if f.name == "OverallQual" else f.dataType)
               for f in declared.fields]
     grade = F.col("OverallQual")
     text = F.try_variant_get(grade, "$", "string")
     is_number = F.schema_of_variant(grade).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     whole = F.coalesce(F.try_variant_get(grade, "$", "double").try_cast("int").cast("string"), F.lit("out of range"))
-    return spark.read.schema(T.StructType(fields)).json(path).withColumn(
+    return readable.select(F.from_json("document", T.StructType(fields)).alias("_r")).select("_r.*").withColumn(
         "OverallQual", F.when(is_number, whole).otherwise(text))

@@ -25,28 +25,34 @@ def _filesystem(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
-def new_version(root: str) -> str:
+def new_version(root: str, label: str | None = None) -> str:
     """A fresh version folder name under ``root``; names sort by creation time."""
-    return f"{root.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{f'-{label}' if label else ''}"
 
 
-def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
-    """Run ``write(folder)`` into a new version folder, then mark it readable."""
-    folder = new_version(root)
+def publish(spark: SparkSession, root: str, write: Callable[[str], None], label: str | None = None) -> str:
+    """Run ``write(folder)`` into a new version folder, then mark it readable.
+
+    A ``label`` lets later runs find this version again after others have replaced it.
+    """
+    folder = new_version(root, label)
     write(folder)
     fs, marker, _ = _filesystem(spark, f"{folder}/{MARKER}")
     fs.create(marker, False).close()
     return folder
 
 
-def latest(spark: SparkSession, root: str) -> str | None:
-    """The newest published version folder under ``root``, or None."""
-    fs, base, jvm = _filesystem(spark, root)
-    if not fs.exists(base):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory())
-    for name in reversed(names):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{MARKER}")):
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root``, sorted; none if it does not exist."""
+    fs, base, _ = _filesystem(spark, root)
+    return sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()) if fs.exists(base) else []
+
+
+def latest(spark: SparkSession, root: str, label: str | None = None) -> str | None:
+    """The newest published version folder under ``root``, or None; with ``label``, of that label."""
+    fs, _, jvm = _filesystem(spark, root)
+    for name in reversed(subfolders(spark, root)):
+        if (label is None or name.endswith(f"-{label}")) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{MARKER}")):
             return f"{root.rstrip('/')}/{name}"
     return None
 

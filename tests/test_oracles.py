@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from lotline.plans import evaluation, monitoring, requests, sales, training, valuation
+from lotline.plans import appraisals, evaluation, monitoring, requests, sales, training, valuation
 
 CASES = [
     (sales, "load_home_sales", ["Id"]),
@@ -47,6 +47,8 @@ CASES = [
     (monitoring, "late_record_report", ["Neighborhood"]),
     (monitoring, "request_volume_by_hour", ["kind", "hour", "outcome"]),
     (monitoring, "standard_neighborhood_names", ["spelling"]),
+    (appraisals, "appraisal_comparables", ["request_id", "rank"]),
+    (appraisals, "request_drift_report", ["feature"]),
     (training, "log_transform_guards", []),
     (training, "log_scaled_training_rows", ["Id"]),
     (training, "median_fill_values", ["feature"]),
@@ -71,7 +73,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "load_home_sales", "segment_mean_lot", "validate_quote_requests",
     "validate_appraisal_requests", "quarantine_bad_requests", "resolve_lot_area",
     "nearest_comparable", "size_comparison", "price_comparison", "valuation_report",
-    "request_volume_by_hour", "standard_neighborhood_names"}]
+    "request_volume_by_hour", "standard_neighborhood_names", "appraisal_comparables", "request_drift_report"}]
 
 
 @pytest.mark.parametrize("module,name,key", ODD_CASES, ids=[c[1] for c in ODD_CASES])
