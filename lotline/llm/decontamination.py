@@ -6,12 +6,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.columns import unused
 from lotline.session import materialize
 
 #: Words are runs of 0-9, a-z and all characters beyond ASCII, after lower-casing A-Z.
@@ -84,41 +86,53 @@ def _merged(old: dict | None, n_words: int, items: set[str], runs: list) -> dict
             "hits": [{"first": a, "last": b} for a, b in runs]}
 
 
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13,
-                    part_mb: float = 64) -> DataFrame:
-    """Add a column ``benchmark_match`` to ``docs``: what each ``text`` shares with the benchmark.
+def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, part_mb: float = 8,
+                    column: str = "benchmark_match") -> DataFrame:
+    """Add a ``column`` to ``docs``: what each ``text`` shares with the benchmark.
 
     It holds ``n_words``, the ``items`` with a window in the text, sorted, and ``hits``, runs of
     words inside such windows (numbers of the first and last word). ``benchmark`` has ``item_id``
     and ``text``; a null id is named "null", and repeated ids are one item. A null text on either
-    side has no words. A column of ``docs`` named ``benchmark_match`` is replaced; all others stay.
+    side has no words. A column of ``docs`` with the new one's name is replaced; all others stay.
 
-    The windows travel to every task as a hash set. The benchmark is therefore cut into parts of
-    about ``part_mb`` MB of text by a hash of the item, normally one, and the documents are
-    scanned once for each part.
+    Every Python worker holds the windows as a hash set, which takes about 40 times the memory of their
+    text. The benchmark is therefore cut into parts of about ``part_mb`` MB of text by a hash of the
+    item, normally one, and the documents are scanned once for each part.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"),
                              F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + int(size / (part_mb * 2**20))
-    matched = docs.withColumn("benchmark_match", F.lit(None).cast(MATCH_TYPE))
+    matched = docs.withColumn(column, F.lit(None).cast(MATCH_TYPE))
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         if part:
             matched = materialize(matched)
-        matched = matched.withColumn("benchmark_match", _matcher(
+        matched = matched.withColumn(column, _matcher(
             docs.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in rows]), window)(
-                F.col("text").cast("binary"), F.col("benchmark_match")))
+                F.col("text").cast("binary"), F.col(column)))
     return matched
 
 
+_BUILT: dict[str, Windows] = {}
+
+
+def _windows_once(key: str, items, window: int) -> Windows:
+    """The windows of a part, built by the first task of a worker process and kept for its next ones."""
+    if key not in _BUILT:
+        _BUILT.clear()
+        _BUILT[key] = Windows(items.value, window)
+    return _BUILT[key]
+
+
 def _matcher(items, window: int):
+    key = uuid4().hex
     arrow_type = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())),
                             ("hits", pa.list_(pa.struct([("first", pa.int32()),
                                                          ("last", pa.int32())])))])
 
     def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        windows = Windows(items.value, window)
+        windows = _windows_once(key, items, window)
         for texts, earlier in batches:
             yield pa.array([_merged(old, *windows.match(text))
                             for text, old in zip(texts.to_pylist(), earlier.to_pylist())], arrow_type)
@@ -127,15 +141,15 @@ def _matcher(items, window: int):
     return F.arrow_udf(match, MATCH_TYPE).asNondeterministic()
 
 
-def hit_words() -> Column:
-    """Number of words inside benchmark windows, from ``benchmark_match``."""
-    runs = F.transform("benchmark_match.hits", lambda run: (run["last"] - run["first"] + 1).cast("long"))
+def hit_words(column: str = "benchmark_match") -> Column:
+    """Number of words inside benchmark windows, from the column that ``match_benchmark`` adds."""
+    runs = F.transform(f"{column}.hits", lambda run: (run["last"] - run["first"] + 1).cast("long"))
     return F.aggregate(runs, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def contaminated(one_in: int = 20) -> Column:
+def contaminated(one_in: int = 20, column: str = "benchmark_match") -> Column:
     """Whether at least one word in ``one_in``, and at least one at all, lies in such windows."""
-    return (hit_words() > 0) & (hit_words() * one_in >= F.col("benchmark_match.n_words"))
+    return (hit_words(column) > 0) & (hit_words(column) * one_in >= F.col(f"{column}.n_words"))
 
 
 def remove_hits(text: str | None, hits: list[tuple[int, int]]) -> str | None:
@@ -157,13 +171,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_i
     Returns the columns of ``docs``. Documents with a smaller share of hit words stay unchanged,
     as do those without text. See ``match_benchmark`` for the matching.
     """
-    matched = match_benchmark(docs, benchmark, window)
+    column = unused(docs, "benchmark_match")
+    matched = match_benchmark(docs, benchmark, window, column=column)
     if not spans:
-        return matched.where(~contaminated(one_in)).select(*docs.columns)
+        return matched.where(~contaminated(one_in, column)).select(*docs.columns)
 
     def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
         return pa.array([remove_hits(text, [(h["first"], h["last"]) for h in runs])
                          for text, runs in zip(texts.to_pylist(), hits.to_pylist())], pa.string())
 
     return matched.withColumn("text", F.arrow_udf(cut, "string")(
-        "text", "benchmark_match.hits")).select(*docs.columns)
+        "text", f"{column}.hits")).select(*docs.columns)

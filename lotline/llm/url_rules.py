@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.session import materialize
+
 
 class Rule(NamedTuple):
     host: str
@@ -20,7 +22,7 @@ class Rule(NamedTuple):
 
 
 class Mined(NamedTuple):
-    """All ``tokens`` in an address speak for ``verdict``."""
+    """All ``tokens`` in an address speak for ``verdict``; each may stand for several equal ones."""
     tokens: frozenset[str]
     verdict: str
     confidence: float
@@ -65,18 +67,39 @@ def _tokens() -> Column:
     return F.arrow_udf(split, "array<string>")("host", "path")
 
 
-def mine_rules(labeled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> list[Mined]:
+def equal_tokens(baskets: DataFrame, least: float) -> dict[str, str]:
+    """For each token of at least ``least`` rows, the first of those that occur in exactly the same rows.
+
+    ``baskets`` has ``tokens`` and a hash of each ``row``. Rows are compared by their number and two sums
+    of their hashes.
+    """
+    rows = baskets.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor("row").alias("x"), F.sum(F.pmod("row", F.lit(2**31 - 1))).alias("s"))
+    alike = rows.where(F.col("n") >= least).groupBy("n", "x", "s").agg(F.collect_list("token").alias("tokens"))
+    return {token: min(r.tokens) for r in alike.collect() for token in r.tokens}
+
+
+def mine_rules(labeled: DataFrame, min_support: float = 0.01,
+               min_confidence: float = 0.8) -> tuple[list[Mined], dict[str, str]]:
     """Mine which combinations of tokens go with a verdict (frequent item sets by FP-growth).
 
     ``labeled`` has ``host``, ``path`` and ``verdict``. A rule needs a ``min_support`` share of the
     addresses and ``min_confidence``, and to be surer than every rule with a part of its tokens.
-    Since each address counts towards a bounded number of combinations, ``min_support`` bounds the
-    number of rules, whatever the input. No addresses, no rules.
+    Tokens that always occur together, such as the words of one long path, count as one, since their
+    combinations would double with each word. Returns the rules, and for each frequent token the one that
+    stands for it. No addresses, no rules.
     """
-    items = F.array_append(_tokens(), F.concat(F.lit("verdict:"), "verdict"))
-    baskets = labeled.select(items.alias("items"))
-    if baskets.isEmpty():
-        return []
+    split = materialize(labeled.select("verdict", _tokens().alias("tokens"), F.xxhash64("host", "path").alias("row")))
+    total = split.count()
+    if not total:
+        return [], {}
+    same = equal_tokens(split, min_support * total)
+
+    def merge(tokens: pa.Array, verdicts: pa.Array) -> pa.Array:
+        return pa.array([[*{same[t] for t in found if t in same}, f"verdict:{verdict}"]
+                         for found, verdict in zip(tokens.to_pylist(), verdicts.to_pylist())], pa.list_(pa.string()))
+
+    baskets = split.select(F.arrow_udf(merge, "array<string>")("tokens", "verdict").alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rows = model.associationRules.where("consequent[0] LIKE 'verdict:%' AND lift > 1").collect()
     kept: list[Mined] = []
@@ -85,13 +108,14 @@ def mine_rules(labeled: DataFrame, min_support: float = 0.01, min_confidence: fl
                      row.confidence, row.support)
         if not any(k.tokens < rule.tokens and k.confidence >= rule.confidence for k in kept):
             kept.append(rule)
-    return kept
+    return kept, same
 
 
 class RuleIndex:
     """Finds the surest mined rule whose tokens all occur, from lists of rules by token."""
 
-    def __init__(self, rules: list[Mined]):
+    def __init__(self, rules: list[Mined], same: dict[str, str]):
+        self.same = same
         self.rules = sorted(rules, key=lambda r: (-r.confidence, -r.support, sorted(r.tokens)))
         self.by_token = defaultdict(list)
         for number, rule in enumerate(self.rules):
@@ -100,7 +124,7 @@ class RuleIndex:
 
     def verdict(self, tokens: list[str]) -> str | None:
         met: dict[int, int] = defaultdict(int)
-        for token in tokens:
+        for token in {self.same.get(t, t) for t in tokens}:
             for number in self.by_token.get(token, ()):
                 met[number] += 1
         full = [n for n, count in met.items() if count == len(self.rules[n].tokens)]
@@ -118,11 +142,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", min_
     """
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                          ).withColumn("fixed", rule_for(rules))
-    mined = mine_rules(split.where("fixed IS NOT NULL").select("host", "path", "fixed.verdict"),
-                       min_support, min_confidence)
+    mined, same = mine_rules(split.where("fixed IS NOT NULL").select("host", "path", "fixed.verdict"),
+                             min_support, min_confidence)
 
     def guess(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        index = RuleIndex(mined)
+        index = RuleIndex(mined, same)
         return pa.array([index.verdict(tokens_of(h, p))
                          for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.string())
 

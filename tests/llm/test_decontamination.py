@@ -57,10 +57,11 @@ def test_matches_equal_brute_force(spark, made, part_mb):
 
 def test_documents_are_dropped_or_cut(spark, made):
     items, texts = made
-    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id string, text string")
+    docs = documents(spark, texts).withColumn("benchmark_match", F.lit("mine"))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
     matches = {i: plain_match(t, items, 13) for i, t in enumerate(texts)}
     kept = dec.decontaminate(docs, benchmark)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.where("benchmark_match != 'mine'").count() == 0
     assert {r.doc_id: r.text for r in kept.collect()} == {
         i: texts[i] for i, (n, hit, _) in matches.items() if not (hit and 20 * hit >= n)}
     for r in dec.decontaminate(docs, benchmark, spans=True).collect():

@@ -82,6 +82,16 @@ def test_fixed_and_mined_url_rules(spark):
     assert url_rules.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_long_common_paths_are_mined_like_one_word(spark):
+    path = "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    urls = [f"http://s{i % 7}.org/{path}/{i}" for i in range(50)] + [f"http://s{i % 7}.net/{i}" for i in range(950)]
+    urls += ["http://new.info/partaa", "http://new.info/other"]
+    rules = [url_rules.Rule("org", "/", "block"), url_rules.Rule("net", "/", "allow")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got[1000] == "block" and got[1001] == "allow"
+
+
 def test_license_notices(spark):
     texts = [f"Some words here.\n{notice}\nMore words." for notice in licenses.NOTICES.values()]
     texts += ["A driving license is required, of course.", "released under  the mit LICENSE!",
