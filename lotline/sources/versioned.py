@@ -48,6 +48,15 @@ def subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()) if fs.exists(base) else []
 
 
+def latest_of_each(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The newest published version under each folder that fits a glob pattern, in one listing."""
+    fs, markers, _ = _filesystem(spark, f"{pattern}/v*/{MARKER}")
+    newest: dict[str, str] = {}
+    for folder in sorted(str(s.getPath()).rsplit("/", 1)[0] for s in fs.globStatus(markers) or ()):
+        newest[folder.rsplit("/", 1)[0]] = folder
+    return newest
+
+
 def latest(spark: SparkSession, root: str, label: str | None = None) -> str | None:
     """The newest published version folder under ``root``, or None; with ``label``, of that label."""
     fs, _, jvm = _filesystem(spark, root)
