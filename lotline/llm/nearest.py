@@ -95,14 +95,18 @@ def nearest_neighbors(vectors: DataFrame, every: int = 50, k: int = 5, probe_sha
     rotation, centers = _fit(_units(sample), lists)
     probes = ceil(probe_share * lists)
 
-    def lists_of(count: int):
+    def lists_of(count: int, sizes: np.ndarray | None = None):
+        """The nearest lists of each vector; with ``sizes``, as many more as it takes to hold ``k + 1`` rows."""
         def assign(embeddings: pa.Array) -> pa.Array:
             if not len(embeddings):
                 return pa.array([], pa.list_(pa.int32()))
             rows = _units(embeddings) @ rotation
             far = (centers ** 2).sum(axis=1) - 2 * rows @ centers.T
-            return pa.array(np.argsort(far, axis=1)[:, :count].astype(np.int32).tolist(),
-                            pa.list_(pa.int32()))
+            order = np.argsort(far, axis=1).astype(np.int32)
+            counts = np.full(len(order), count)
+            if sizes is not None:
+                counts = np.maximum(count, 1 + (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1))
+            return pa.array([near[:n] for near, n in zip(order.tolist(), counts.tolist())], pa.list_(pa.int32()))
         return F.arrow_udf(assign, "array<int>").asNondeterministic()("embedding")
 
     query_parts = 1 + n_queries // block_rows
@@ -112,7 +116,8 @@ def nearest_neighbors(vectors: DataFrame, every: int = 50, k: int = 5, probe_sha
                          F.col("list") + 1)
     blocks = (indexed.withColumn("part", F.pmod(F.xxhash64("ids"), parts).cast("int"))
               .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))))
-    queries = (searched.withColumn("list", F.explode(lists_of(probes)))
+    held = np.array([sizes.get(i, 0) for i in range(lists)])
+    queries = (searched.withColumn("list", F.explode(lists_of(probes, held)))
                .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
                .withColumn("query_part", F.pmod(F.xxhash64("search_id"), F.lit(query_parts)).cast("int")))
 

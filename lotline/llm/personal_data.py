@@ -172,45 +172,69 @@ def marked_spans(text: str | None, patterns: dict[str, str]) -> list[Span]:
     return [(kind, a, b) for kinds, a, b in loose if (kind := patterns.get(before[a])) in kinds]
 
 
+def _in_order(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
 _SPAN = pa.struct([("kind", pa.string()), ("first", pa.int32()), ("end", pa.int32())])
-_SPANS = "array<struct<kind: string, first: int, end: int>>"
+_FOUND = pa.struct([("seeds", pa.list_(_SPAN)), ("spans", pa.list_(_SPAN))])
+_FOUND_TYPE = "struct<{0}>".format(", ".join(
+    f"{name}: array<struct<kind: string, first: int, end: int>>" for name in ("seeds", "spans")))
 
 
-def _in_order(spans: list[Span]) -> list[Span]:
-    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+def _spans(texts: pa.Array, earlier: pa.Array, patterns: dict[str, str]) -> Iterator[tuple[list[Span], list[Span]]]:
+    """Seeds and all spans of each text: those found with earlier patterns and those of these."""
+    for text, old in zip(texts.to_pylist(), earlier.to_pylist()):
+        seeds = seeds_of(text) if text else []
+        known = [tuple(s.values()) for s in old["spans"]] if old else seeds
+        yield seeds, _in_order([*known, *marked_spans(text, patterns)])
 
 
-def find_personal_data(docs: DataFrame, patterns: DataFrame, column: str,
-                       part_patterns: int = 100_000) -> DataFrame:
-    """Add a ``column`` with the ``seeds`` and all ``spans`` of the column ``text``.
+def _describe(texts: pa.Array, earlier: pa.Array, patterns: dict[str, str]) -> pa.Array:
+    keys = ("kind", "first", "end")
+    return pa.array([{name: [dict(zip(keys, s)) for s in spans] for name, spans in zip(("seeds", "spans"), both)}
+                     for both in _spans(texts, earlier, patterns)], _FOUND)
 
-    Both are arrays of ``kind``, ``first`` and ``end`` (in characters, the end exclusive); null and empty
-    texts have none. The patterns travel to every task. They are therefore cut into parts of about
-    ``part_patterns`` by a hash, normally one, and the documents are scanned once for each part.
+
+def _mask(texts: pa.Array, earlier: pa.Array, patterns: dict[str, str]) -> pa.Array:
+    return pa.array([masked(text, spans) for text, (_, spans) in
+                     zip(texts.to_pylist(), _spans(texts, earlier, patterns))], pa.string())
+
+
+def _search(docs: DataFrame, patterns: DataFrame, column: str, finish, kind: str, part_patterns: int) -> DataFrame:
+    """Add a column that ``finish`` makes of each ``text`` and its personal data.
+
+    The patterns travel to every task. They are therefore cut into parts of about ``part_patterns`` by a
+    hash, normally one, and the documents are scanned once for each part.
     """
-    result, keys = pa.struct([("seeds", pa.list_(_SPAN)), ("spans", pa.list_(_SPAN))]), ("kind", "first", "end")
-
-    def finder(part: dict[str, str]):
-        def find(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-            rows = []
-            for text, old in zip(texts.to_pylist(), earlier.to_pylist()):
-                seeds = seeds_of(text) if text else []
-                more = [tuple(s.values()) for s in old["spans"]] if old else seeds
-                both = {"seeds": seeds, "spans": _in_order([*more, *marked_spans(text, part)])}
-                rows.append({name: [dict(zip(keys, s)) for s in spans] for name, spans in both.items()})
-            return pa.array(rows, result)
+    def run(function, part: dict[str, str], kind: str):
+        def call(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+            return function(texts, earlier, part)
         # Not to be run again for each later use of its result.
-        return F.arrow_udf(find, f"struct<seeds: {_SPANS}, spans: {_SPANS}>").asNondeterministic()
+        return F.arrow_udf(call, kind).asNondeterministic()("text", F.col(column))
 
     parts = 1 + patterns.count() // part_patterns
-    found = docs.withColumn(column, F.lit(None).cast(f"struct<seeds: {_SPANS}, spans: {_SPANS}>"))
-    for part in range(parts):
-        rows = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()
-        found = (materialize(found) if part else found).withColumn(
-            column, finder({r.pattern: r.kind for r in rows})("text", F.col(column)))
+    found = docs.withColumn(column, F.lit(None).cast(_FOUND_TYPE))
+    for number in range(parts):
+        rows = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == number).collect()
+        part = {r.pattern: r.kind for r in rows}
+        if number < parts - 1:
+            found = materialize(found.withColumn(column, run(_describe, part, _FOUND_TYPE)))
+        else:
+            found = found.withColumn(column, run(finish, part, kind))
     return found
 
 
+def find_personal_data(docs: DataFrame, patterns: DataFrame, column: str,
+                       part_patterns: int = 100_000) -> DataFrame:
+    """Add a ``column`` with the ``seeds`` and all ``spans`` of the column ``text``.
+
+    Both are arrays of ``kind``, ``first`` and ``end`` (in characters, the end exclusive); null and empty
+    texts have none.
+    """
+    return _search(docs, patterns, column, _describe, _FOUND_TYPE, part_patterns)
+
+
 def masked(text: str | None, spans: list[Span]) -> str | None:
     """The text with every span replaced by its kind in brackets; of spans that overlap, the first
     names the kind of the whole."""
@@ -222,16 +246,11 @@ def masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*parts, text[at:]]) if parts else text
 
 
-def mask_personal_data(docs: DataFrame) -> DataFrame:
+def mask_personal_data(docs: DataFrame, part_patterns: int = 100_000) -> DataFrame:
     """Replace all personal data in the column ``text``; patterns are learned from the same rows.
 
     All other columns stay as they are; null and empty texts do too.
     """
-    column = unused(docs, "personal_data")
-
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([masked(t, [tuple(s.values()) for s in found])
-                         for t, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
-
-    found = find_personal_data(docs, learn_patterns(docs), column)
-    return found.withColumn("text", F.arrow_udf(mask, "string")("text", f"{column}.spans")).select(*docs.columns)
+    column = unused(docs, "masked_text")
+    found = _search(docs, learn_patterns(docs), column, _mask, "string", part_patterns)
+    return found.withColumn("text", F.col(column)).select(*docs.columns)

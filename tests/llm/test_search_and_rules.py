@@ -1,8 +1,10 @@
 """Vectors, addresses, notices and conversations here are made up for the tests."""
 
 import random
+import textwrap
 
 import numpy as np
+import pytest
 from rows import documents, odd_texts, words
 
 from lotline.llm import licenses, nearest, url_rules
@@ -92,36 +94,53 @@ def test_long_common_paths_are_mined_like_one_word(spark):
     assert got[1000] == "block" and got[1001] == "allow"
 
 
+WORDINGS = [(name, text) for name, texts in licenses.known_wordings().items() for text in texts]
+
+
 def test_license_notices(spark):
-    texts = [f"Some words here.\n{notice}\nMore words." for notice in licenses.NOTICES.values()]
-    texts += ["A driving license is required, of course.", "released under  the mit LICENSE!",
-              "Licensed under the Apache License, Version 1.1.", *odd_texts()]
+    texts = [f"Some words here.\n{notice}\nMore words." for _, notice in WORDINGS]
+    texts += ["A driving license is required, of course.", "MIT students need a license.", *odd_texts()]
     got = {r.doc_id: r.licenses for r in licenses.license_notices(documents(spark, texts)).collect()}
-    for i, (name, notice) in enumerate(licenses.NOTICES.items()):
-        assert [n.name for n in got[i]] == [name]
-        assert notice[:20] in texts[i][got[i][0].first:got[i][0].end]
-    n = len(licenses.NOTICES)
-    assert [[x.name for x in got[i]] for i in (n, n + 1, n + 2)] == [[], ["MIT"], ["Apache"]]
-    assert not any(got[i] for i in range(n + 3, len(texts)))
-
-
-def test_neighboring_notices_are_all_found():
-    scanner = licenses.Scanner(licenses.NOTICES)
-    names = list(licenses.NOTICES)
-    for one in names:
-        for other in names:
-            text = f"{licenses.NOTICES[one]}\n{licenses.NOTICES[other]}"
-            [(a, b)] = scanner.blocks(text)
-            found = scanner.identify(text[a:b])
-            assert [f[0] for f in found] == [one, other]
-            assert found[0][2] <= len(licenses.NOTICES[one]) < found[1][1]
+    for i, (name, notice) in enumerate(WORDINGS):
+        if not notice.startswith(("CC ", "under ")):  # too short to stand alone
+            assert [n.name for n in got[i]] == [name], notice
+            assert texts[i][got[i][0].first:got[i][0].end].split()[-1].strip(".,") in notice
+    assert not any(got[i] for i in range(len(WORDINGS), len(texts)))
+
+
+@pytest.mark.parametrize("text, names", [
+    ("SPDX-License-Identifier: Apache-2.0", ["Apache"]), ("The MIT License (MIT)", ["MIT"]),
+    ("Apache License 2.0", ["Apache"]), ("released under  the mit LICENSE!", ["MIT"]),
+    ("Licensed under CC BY 4.0.", ["CC-BY"]), ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA"]),
+    ("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA"]),
+    ("Licensed under the GNU Lesser General Public License v2.1", ["LGPL"]), ("All of this is under the GPL.", ["GPL"]),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3", ["AGPL"]), ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL"]),
+    ("Made available under the Eclipse Public License 2.0", ["EPL"]), ("See creativecommons.org/licenses/by-sa/4.0/", ["CC-BY-SA"]),
+    ("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.", ["MIT", "Apache"]),
+    ("The MIT License or, at your option, the Apache License", ["MIT", "Apache"])])
+def test_usual_notices(text, names):
+    scanner = licenses.Scanner(licenses.known_wordings())
+    assert [f[0] for a, b in scanner.blocks(text) for f in scanner.identify(text[a:b])] == names
+
+
+def test_texts_broken_into_lines_and_long_texts():
+    scanner = licenses.Scanner(licenses.known_wordings())
+    text = "Copyright (c) A. Author\n\n" + "\n".join(textwrap.wrap(licenses.TEXTS["MIT"], 60)) + "\n\nEnd."
+    [(a, b)] = scanner.blocks(text)
+    [(name, first, end, *_)] = scanner.identify(text[a:b])
+    assert name == "MIT" and text[a:b][first:end].endswith("portions of the Software")
+    for long in ("license " * 10**5, "x" * 10**6 + " license " + "y" * 10**6, "permission " * 10**5):
+        assert not any(scanner.identify(long[a:b]) for a, b in scanner.blocks(long))
+    many = "Under the MIT License " * 2000
+    assert sum(len(scanner.identify(many[a:b])) for a, b in scanner.blocks(many)) >= 1990
 
 
 def test_added_words_that_make_another_license():
-    scanner = licenses.Scanner(licenses.NOTICES)
+    scanner = licenses.Scanner({"CC-BY": ["This work is licensed under a Creative Commons Attribution International License"],
+                                "GPL": ["This work is licensed under the GNU General Public License"],
+                                "Apache": ["Licensed under the Apache License, Version"]})
     for text in ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-                 "This work is licensed under the GNU Lesser General Public License, version 3.",
-                 "Licensed under CC BY-NC-SA 4.0."):
+                 "This work is licensed under the GNU Lesser General Public License, version 3."):
         assert scanner.identify(text) == []
     [(name, *_, added)] = scanner.identify("Licensed under the terms of the Apache License, Version 2.0.")
     assert name == "Apache" and sorted(added) == ["of", "terms", "the"]
