@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.functions import parsing
+from lotline.session import materialize
 from lotline.sources import schemas
 
 
@@ -62,17 +64,61 @@ MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NUL
                  "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of comma-separated files, each as one text; large files are read by many tasks.
+
+    Returns ``file``, ``record`` and ``is_first``, which marks the first record of a file. Quotes inside a
+    quoted text are doubled, and it may contain line breaks. So a line ends a record if the quotes up to
+    there are even in number. They are counted per piece of a file first, which tells whether the next
+    piece begins inside a quoted text. Only pieces with such texts are sorted and put together.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("n"), F.col("value").alias("line"),
+        ((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1).alias("odd"))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("file", "piece").agg(F.count_if("odd").alias("odds")).select(
+        "file", "piece", "odds", (F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2 == 1).alias("open"),
+        (F.col("piece") == 0).alias("first_piece"))
+    # A piece without quoted line breaks has a record on each line.
+    lines = lines.join(pieces, ["file", "piece"])
+    simple = lines.where("odds = 0 AND NOT open AND NOT first_piece").select(
+        "file", F.col("line").alias("record"), F.lit(False).alias("is_first"))
+
+    in_order = Window.partitionBy("file", "piece").orderBy("n")
+    before = F.coalesce(F.count_if("odd").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    start = F.when((before % 2 == 1) == F.col("open"), F.col("n"))
+    other = lines.where("odds > 0 OR open OR first_piece").withColumn("start", start)
+    other = materialize(other.withColumn(
+        "own", F.last("start", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    # Lines before the first start of a piece go on with the last record of an earlier one.
+    last = other.groupBy("file", "piece").agg(F.max("start").alias("last")).select(
+        "file", "piece", F.last("last", True).over(earlier).alias("carried"))
+    parts = other.join(last, ["file", "piece"]).select(
+        "file", "n", "line", "odd", F.coalesce("own", "carried").alias("record_n"),
+        (F.col("first_piece") & (F.row_number().over(in_order) == 1)).alias("is_first"))
+    alone = parts.where("n = record_n AND NOT odd").select("file", F.col("line").alias("record"), "is_first")
+    text = F.transform(F.array_sort(F.collect_list(F.struct("n", "line"))), lambda part: part["line"])
+    joined = parts.where("n != record_n OR odd").groupBy("file", "record_n").agg(
+        F.array_join(text, "\n").alias("record"), F.bool_or("is_first").alias("is_first")).drop("record_n")
+    return simple.unionByName(alone).unionByName(joined).withColumn("record", F.regexp_replace("record", "\r$", ""))
+
+
 def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.CLEAN_SALES) -> DataFrame:
     """Read the columns of ``schema`` from comma-separated files with a header line.
 
     Columns are found by name, in any order; others are ignored. All files under ``path`` must have
     the same header, else the read fails. Texts are kept as they are, except ``MISSING_TEXTS``,
-    which are null; a number field without a finite number is null too. Quotes inside a quoted
-    text are doubled, and it may contain line breaks.
+    which are null; a number field without a finite number is null too. See ``read_csv_records`` for
+    quoted texts.
     """
-    reader = spark.read.options(header=True, multiLine=True, escape='"')
-    found = reader.csv(path).schema
-    raw = reader.schema(found).option("enforceSchema", False).csv(path)
+    records = read_csv_records(spark, path)
+    headers = records.where("is_first").select("record").distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise SchemaMismatch(f"{path}: expected one header in all files, found {[h.record for h in headers]}")
+    columns = ", ".join(f"`{name}` string" for name in next(csv.reader([headers[0].record])))
+    row = F.from_csv("record", columns, {"escape": '"'})
+    raw = records.where("NOT is_first AND record != ''").select(row.alias("_r")).select("_r.*")
 
     def typed(field: T.StructField):
         text, kind = F.col(f"`{field.name}`"), field.dataType

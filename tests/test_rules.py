@@ -121,6 +121,16 @@ def test_lot_band_bounds_are_inclusive(spark):
     assert got["B"]["sales"] == 2 and got["B"]["mean_price"] == 3.0
 
 
+def test_lot_bands_with_huge_prices(spark):
+    rows = [(1, "A", 1000.0, 9e18), (2, "A", 1000.0, 9e18), (3, "A", 2000.0, 100.25), (4, "A", 3000.0, 9e18),
+            (5, "B", 2000.0, 7.5)]
+    serving = spark.createDataFrame(rows, "Id long, Neighborhood string, LotArea double, SalePrice double")
+    asked = spark.createDataFrame([(1, "C", 1000.0), (2, "C", 2000.0)],
+                                  "request_id long, Neighborhood string, lot_area_used double")
+    got = {(r.request_id, r.neighborhood): r.mean_price for r in comparables.lot_band_prices(asked, serving).collect()}
+    assert got == {(1, "A"): 9e18, (2, "A"): 100.25, (2, "B"): 7.5}
+
+
 def test_size_comparison_single_and_ties(spark):
     bands = spark.createDataFrame([(1, "B", 5.0, 1), (1, "A", 5.0, 2), (2, "C", 7.0, 1)],
                                   "request_id bigint, neighborhood string, mean_price double, "
