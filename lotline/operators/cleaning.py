@@ -89,7 +89,7 @@ SIMPLE_COLUMNS = ("Id", "Neighborhood_and_Category", "LotArea", "OverallQual", "
 
 def simple_training_rows(banded: DataFrame) -> DataFrame:
     """Rows and columns of the simple model: segment key, lot area, grade and price present."""
-    return banded.select(*SIMPLE_COLUMNS).dropna()
+    return select_features(banded, list(SIMPLE_COLUMNS)).dropna()
 
 
 def age_and_bath(clean: DataFrame) -> DataFrame:

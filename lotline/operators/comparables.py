@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import features, parsing
 from lotline.operators import bands
+from lotline.session import materialize
 
 LOT_TOLERANCE = 0.20
 PRICE_TOLERANCE = 0.10
@@ -129,11 +130,15 @@ def lot_band_prices(requests: DataFrame, serving: DataFrame,
         "request_id", F.col("Neighborhood").alias("own"),
         (F.col("lot_area_used") * F.lit(1 - tolerance)).alias("lo"),
         (F.col("lot_area_used") * F.lit(1 + tolerance)).alias("hi"))
-    agg = bands.band_aggregates(req, serving, "Neighborhood", "LotArea", _lot_measures(),
-                                index.lot_band if index else None)
+    reduced = index.lot_band if index else bands.reduce_band_points(serving, "Neighborhood", "LotArea", _lot_measures())
+    wanted = req.select("lo", "hi")
+    if ends_only:  # two at each end, of which one may be the request's own
+        wanted = materialize(bands.promising_groups(wanted, serving, "Neighborhood", "LotArea", _lot_measures(), "price",
+                                                    k=2, lowest=True, reduced=reduced))
+    agg = bands.band_aggregates(wanted, serving, "Neighborhood", "LotArea", _lot_measures(), reduced)
     agg = agg.select("lo", "hi", F.col("Neighborhood").alias("neighborhood"),
                      (F.col("price") / F.col("n")).alias("mean_price"), F.col("n").alias("sales"))
-    if ends_only:  # two at each end, of which one may be the request's own
+    if ends_only:
         band = Window.partitionBy("lo", "hi")
         agg = (agg.withColumn("_dear", F.row_number().over(band.orderBy(F.desc("mean_price"), "neighborhood")))
                .withColumn("_cheap", F.row_number().over(band.orderBy("mean_price", "neighborhood")))
@@ -172,13 +177,18 @@ def price_band_profiles(requests: DataFrame, serving: DataFrame,
            .select("request_id", F.col("Neighborhood").alias("own"),
                    (F.col("price") * F.lit(1 - tolerance)).alias("lo"),
                    (F.col("price") * F.lit(1 + tolerance)).alias("hi")))
-    agg = bands.band_aggregates(req, _price_points(serving), "Neighborhood", "SalePrice",
-                                _price_measures(), index.price_band if index else None)
+    points = _price_points(serving)
+    reduced = index.price_band if index else bands.reduce_band_points(points, "Neighborhood", "SalePrice", _price_measures())
+    wanted = req.select("lo", "hi")
+    if best is not None:  # one more, because the request's own may be among them
+        wanted = materialize(bands.promising_groups(wanted, points, "Neighborhood", "SalePrice", _price_measures(), "q",
+                                                    k=best + 1, least=min_sales, reduced=reduced))
+    agg = bands.band_aggregates(wanted, points, "Neighborhood", "SalePrice", _price_measures(), reduced)
     agg = agg.where(F.col("n") >= min_sales).select(
         "lo", "hi", F.col("Neighborhood").alias("neighborhood"),
         (F.col("q") / F.col("n")).alias("quality"), (F.col("liv") / F.col("n")).alias("liv_area"),
         (F.col("lot") / F.col("n")).alias("lot_area"), F.col("n").alias("sales"))
-    if best is not None:  # one more, because the request's own may be among them
+    if best is not None:
         order = Window.partitionBy("lo", "hi").orderBy(F.desc("quality"), "neighborhood")
         agg = agg.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= best + 1)
     return (req.join(agg, ["lo", "hi"]).where("neighborhood != own")

@@ -463,7 +463,7 @@ def simple_predictor(model: PipelineModel):
 def value_quotes(spark: SparkSession, quotes: DataFrame, art: Artifacts) -> DataFrame:
     """Nested answers of raw quote requests from the published training artifacts."""
     snap = storage.read_snapshot(spark, art.snapshot)
-    serving = materialize(cleaning.serving_rows(snap))
+    serving = materialize(cleaning.serving_rows(cleaning.coerce_numeric(snap)))
     lots = (storage.read_lookup(spark, art.segment_lots, T.DoubleType())
             .select(F.col("key").alias(SEGMENT), F.col("value").alias("mean_lot_area")))
     predict = simple_predictor(load_model(spark, art.simple))
