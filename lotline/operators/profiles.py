@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lotline.functions import formatting
 from lotline.operators import quantiles
-from lotline.session import materialize
 
 SEGMENT = "Neighborhood_and_Category"
 
@@ -48,17 +47,20 @@ def cluster_profiles(banded: DataFrame, approximate: bool = False,
     """
     rows = banded.where(F.col("Cluster").isNotNull())
     cols = list(PROFILE_COLUMNS)
-    aggs = [F.count(F.lit(1)).alias("sales")]
-    for col in cols:
-        c = F.col(col).cast("double")
-        aggs += [F.sum(c).alias(f"_s_{col}"), F.count(c).alias(f"_n_{col}")]
-        if approximate:
-            aggs.append(F.percentile_approx(c, 0.5, accuracy).alias(f"_m_{col}"))
-    if not approximate:
-        rows = materialize(rows.select("Cluster", *cols))
-    stats = rows.groupBy("Cluster").agg(*aggs)
-    if not approximate:
-        medians = quantiles.group_medians(rows, ["Cluster"], cols)
+    if approximate:
+        aggs = [F.count(F.lit(1)).alias("sales")]
+        for col in cols:
+            c = F.col(col).cast("double")
+            aggs += [F.sum(c).alias(f"_s_{col}"), F.count(c).alias(f"_n_{col}"),
+                     F.percentile_approx(c, 0.5, accuracy).alias(f"_m_{col}")]
+        stats = rows.groupBy("Cluster").agg(*aggs)
+    else:  # the counted values behind the medians also give the sums
+        counts = quantiles.counted_values(rows.withColumn("_row", F.lit(1)), ["Cluster"], [*cols, "_row"])
+        n = {c: F.when(F.col("column") == c, F.col("_n")) for c in [*cols, "_row"]}
+        stats = counts.groupBy("Cluster").agg(
+            F.sum(n["_row"]).alias("sales"), *[F.sum(n[c] * F.col("_value")).alias(f"_s_{c}") for c in cols],
+            *[F.coalesce(F.sum(n[c]), F.lit(0)).alias(f"_n_{c}") for c in cols])
+        medians = quantiles.medians_of(counts, ["Cluster"], cols)
         stats = stats.join(medians.withColumnsRenamed({c: f"_m_{c}" for c in cols}), "Cluster", "left")
     out = [F.col("Cluster"), F.col("sales")]
     for col, name in PROFILE_COLUMNS.items():

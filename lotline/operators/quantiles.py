@@ -13,21 +13,32 @@ from pyspark.sql import functions as F
 from lotline.session import materialize
 
 
-def group_ranks(df: DataFrame, keys: list[str], cols: list[str], ranks: dict[str, str]) -> DataFrame:
-    """The values at given ranks, counted from 1, among the non-null values of ``cols``.
+def counted_values(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """How often (``_n``) each non-null ``_value`` occurs in each ``column`` and group of equal ``keys``.
 
-    ``ranks`` names each rank with an SQL expression over ``total``, the number of values. Returns
-    ``keys``, ``column`` and the values as doubles, for each group of equal ``keys`` and column
-    that has any. Rows with a null key count for nothing.
+    The table is written once, sorted by range over the cluster. Rows with a null key are left out.
     """
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("_value"))
                                 for c in cols]))
     by = [*keys, "column"]
     counts = (df.dropna(subset=keys) if keys else df).select(*keys, cells.alias("_cell")).select(
         *keys, "_cell.*").where("_value IS NOT NULL").groupBy(*by, "_value").agg(F.count("*").alias("_n"))
-    counts = materialize(counts.repartitionByRange(*by, "_value")
-                         .withColumn("_range", F.spark_partition_id()))
+    return materialize(counts.repartitionByRange(*by, "_value").withColumn("_range", F.spark_partition_id()))
+
+
+def group_ranks(df: DataFrame, keys: list[str], cols: list[str], ranks: dict[str, str]) -> DataFrame:
+    """The values at given ranks, counted from 1, among the non-null values of ``cols``.
 
+    ``ranks`` names each rank with an SQL expression over ``total``, the number of values. Returns
+    ``keys``, ``column`` and the values as doubles, for each group of equal ``keys`` and column
+    that has any. Rows with a null key count for nothing.
+    """
+    return ranks_of(counted_values(df, keys, cols), keys, ranks)
+
+
+def ranks_of(counts: DataFrame, keys: list[str], ranks: dict[str, str]) -> DataFrame:
+    """``group_ranks`` of values that ``counted_values`` has counted."""
+    by = [*keys, "column"]
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = counts.groupBy(*by, "_range").agg(F.sum("_n").alias("_inside")).select(
@@ -50,7 +61,12 @@ def group_medians(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     middle values where their number is even. Rows with a null key count for nothing, and a group
     without any value has no row. Without ``keys`` there is always one row.
     """
-    middle = group_ranks(df, keys, cols, {"_low": "(total + 1) div 2", "_high": "total div 2 + 1"})
+    return medians_of(counted_values(df, keys, cols), keys, cols)
+
+
+def medians_of(counts: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """``group_medians`` of values that ``counted_values`` has counted."""
+    middle = ranks_of(counts, keys, {"_low": "(total + 1) div 2", "_high": "total div 2 + 1"})
     return middle.groupBy(*keys).agg(*[
         F.max(F.when(F.col("column") == c, F.col("_low") / 2 + F.col("_high") / 2)).alias(c) for c in cols])
 
