@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotline.operators import cleaning, comparables, profiles, report
 from lotline.plans import common
 from lotline.plans import sales as _sales
-from lotline.session import materialize, run_path
+from lotline.session import at_once, materialize, run_path
 from lotline.sources import schemas, storage, tables
 
 
@@ -107,13 +107,15 @@ def build_report(validated: DataFrame, banded: DataFrame, serving: DataFrame,
     else:
         predicted = predict(resolved)
     prices = predicted.join(means.select("request_id", "avg_price"), "request_id", "left")
-    nearest = comparables.nearest_comparable(resolved, serving, index)
-    sizes = comparables.size_comparison(
-        resolved, comparables.lot_band_prices(resolved, serving, index=index, ends_only=True))
     priced = resolved.join(predicted.select("request_id", F.col("predicted_price")
                                             .alias("price")), "request_id", "left")
-    top = comparables.price_comparison(comparables.price_band_profiles(
-        priced, serving, index=index, best=comparables.TOP_NEIGHBORHOODS))
+    nearest, sizes, top = at_once(
+        serving.sparkSession,
+        lambda: comparables.nearest_comparable(resolved, serving, index),
+        lambda: comparables.size_comparison(
+            resolved, comparables.lot_band_prices(resolved, serving, index=index, ends_only=True)),
+        lambda: comparables.price_comparison(comparables.price_band_profiles(
+            priced, serving, index=index, best=comparables.TOP_NEIGHBORHOODS)))
     return report.assemble_report(validated, lots, prices, nearest, sizes, top)
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for; ``build_session`` applies them, and a caller that
@@ -82,3 +85,12 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps that do not need each other's results at the same time; returns their results.
+
+    A step that writes intermediate tables leaves cores idle at its start and end, which the others use.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]

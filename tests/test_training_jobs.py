@@ -1,6 +1,7 @@
 """The jobs around the fitted models over the smallest tables (few trees, for speed)."""
 
 import math
+import statistics
 from functools import partial
 
 import pytest
@@ -17,7 +18,8 @@ def few_trees():
             patch.setattr(models, name, partial(getattr(models, name), trees=3))
         patch.setattr(training, "_FITTED", {})
         patch.setattr(training, "dataset_path", lambda spark, tables, *parts: shared(spark, *parts))
-        patch.setattr(promotion, "dataset_path", lambda spark, tables, *parts: shared(spark, *parts))
+        for module in (promotion, review):
+            patch.setattr(module, "dataset_path", lambda spark, tables, *parts: shared(spark, *parts))
         yield
 
 
@@ -105,3 +107,36 @@ def test_approximate_statistics_are_close(spark, small):
     profiles = {r.Cluster: r for r in sales.cluster_profiles(spark, small).collect()}
     for r in sales.approx_cluster_profiles(spark, small).collect():
         assert list(r) == pytest.approx(list(profiles[r.Cluster]), rel=1e-3)
+
+
+def test_category_leak(spark, small):
+    got = {r.category_from: r for r in review.category_leak_report(spark, small).collect()}
+    scored = training.train_simple_model(spark, small).collect()
+    assert got["actual"].rows == got["estimated"].rows == len(scored)
+    assert got["actual"].same_category == 1 and got["actual"].rmse == pytest.approx(rmse(scored))
+    assert 0 < got["estimated"].same_category < 1 and got["estimated"].rmse > got["actual"].rmse
+
+
+def test_price_outliers_equal_the_definition(spark):
+    rows = [(i, 100.0 + 3 * i, 110.0 + 2.9 * i) for i in range(40)] + [(50, 1e6, 100.0), (51, 0.0, None), (52, 90.0, 0.0)]
+    got = {r.Id: r for r in review.price_outliers(
+        spark.createDataFrame(rows, "Id long, actual double, predicted double")).collect()}
+    errors = {i: math.log((1 + a) / (1 + p)) for i, a, p in rows if p is not None}
+    middle = statistics.median(errors.values())
+    spread = statistics.median(abs(e - middle) for e in errors.values())
+    for i, e in errors.items():
+        assert got[i].score == pytest.approx(0.6745 * (e - middle) / spread)
+        assert got[i].suspect == (abs(got[i].score) > 3.5)
+    assert got[51].suspect and got[51].score is None and got[50].suspect and not got[20].suspect
+    same = review.price_outliers(spark.createDataFrame([(1, 5.0, 5.0), (2, 7.0, 7.0)],
+                                                       "Id long, actual double, predicted double")).collect()
+    assert [(r.score, r.suspect) for r in same] == [(None, False)] * 2
+
+
+def test_suspect_sales_leave_the_training_rows(spark, small):
+    flagged = {r.Id: r for r in review.flag_suspect_sales(spark, small).collect()}
+    rows = {r.Id for r in sales.advanced_training_rows(spark, small).collect()}
+    trusted = spark.read.parquet(versioned.latest(spark, shared(spark, "tables", "trusted_training_rows")))
+    suspects = {i for i, r in flagged.items() if r.suspect}
+    assert flagged.keys() == rows and suspects
+    assert {r.Id for r in trusted.collect()} == rows - suspects
