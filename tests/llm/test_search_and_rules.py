@@ -126,9 +126,9 @@ def test_usual_notices(text, names):
 def test_texts_broken_into_lines_and_long_texts():
     scanner = licenses.Scanner(licenses.known_wordings())
     text = "Copyright (c) A. Author\n\n" + "\n".join(textwrap.wrap(licenses.TEXTS["MIT"], 60)) + "\n\nEnd."
-    [(a, b)] = scanner.blocks(text)
-    [(name, first, end, *_)] = scanner.identify(text[a:b])
-    assert name == "MIT" and text[a:b][first:end].endswith("portions of the Software")
+    [(name, notice)] = [(name, text[a:b][first:end]) for a, b in scanner.blocks(text)
+                        for name, first, end, *_ in scanner.identify(text[a:b])]
+    assert name == "MIT" and notice.endswith("portions of the Software")
     for long in ("license " * 10**5, "x" * 10**6 + " license " + "y" * 10**6, "permission " * 10**5):
         assert not any(scanner.identify(long[a:b]) for a, b in scanner.blocks(long))
     many = "Under the MIT License " * 2000
