@@ -51,3 +51,20 @@ def test_refits_are_equal(spark):
     rows = spark.range(5000).selectExpr("double(hash(id) % 1000) x", "'k' || id % 11 c", "double(hash(id, 1) % 100) y")
     one, other = (fit(rows, 22, 3).stages[-1] for _ in range(2))
     assert one.trees == other.trees and len(one.trees) == 22
+
+
+def test_each_leaf_holds_the_mean_of_its_rows(spark):
+    rows = spark.range(3000).selectExpr("double(hash(id) % 50) x", "'k' || id % 11 c", "double(hash(id, 1) % 100) y")
+    got = {}
+    for r in fit(rows, 1, 5).transform(rows).select("y", "prediction").collect():
+        got.setdefault(r.prediction, []).append(r.y)
+    assert len(got) > 16 and all(p == pytest.approx(np.mean(ys), abs=1e-9) for p, ys in got.items())
+
+
+def test_few_rows_leave_cores_to_other_fits():
+    assert [boosting.task_count(n, 12) for n in (0, 2_400_000, 24_000_000, 180_000_000)] == [1, 5, 12, 24]
+
+
+def test_siblings_without_rows_have_no_error():
+    second, parent = np.array([[[2.0, 1]], [[0.1 + 0.2, 5]]]), np.array([[[2.0, 4]], [[0.3, 9]]])
+    assert boosting._with_siblings(second, parent).tolist() == [[[0, 3], [2, 1]], [[0, 4], [0.1 + 0.2, 5]]]

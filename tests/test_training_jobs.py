@@ -3,6 +3,7 @@
 import math
 import statistics
 from functools import partial
+from threading import Barrier
 
 import pytest
 
@@ -140,3 +141,16 @@ def test_suspect_sales_leave_the_training_rows(spark, small):
     suspects = {i for i, r in flagged.items() if r.suspect}
     assert flagged.keys() == rows and suspects
     assert {r.Id for r in trusted.collect()} == rows - suspects
+
+
+def test_models_that_need_nothing_of_each_other_are_fitted_together(spark, small, monkeypatch):
+    both, fit = Barrier(2, timeout=120), training._fit
+
+    def fit_when_both_have_begun(pipeline, rows):
+        both.wait()
+        return fit(pipeline, rows)
+    monkeypatch.setattr(training, "_fit", fit_when_both_have_begun)
+    monkeypatch.setattr(training, "_FITTED", {})
+    monkeypatch.setattr(training, "dataset_path", lambda spark, tables, *parts: shared(spark, "together", *parts))
+    final = training.refit(spark, small)
+    assert versioned.latest(spark, final.root) == final.folder != training.advanced(spark, small).folder
