@@ -68,3 +68,39 @@ def test_few_rows_leave_cores_to_other_fits():
 def test_siblings_without_rows_have_no_error():
     second, parent = np.array([[[2.0, 1]], [[0.1 + 0.2, 5]]]), np.array([[[2.0, 4]], [[0.3, 9]]])
     assert boosting._with_siblings(second, parent).tolist() == [[[0, 3], [2, 1]], [[0, 4], [0.1 + 0.2, 5]]]
+
+
+def predictions(model, rows):
+    return [r.prediction for r in model.transform(rows).orderBy("id").select("prediction").collect()]
+
+
+def test_small_tables_are_fitted_in_one_job(spark):
+    rows = spark.range(4000).selectExpr("double(hash(id) % 900) x", "'k' || id % 300 c", "double(hash(id, 1) % 100) y")
+    context = spark.sparkContext
+    context.setJobGroup("small", "fit")
+    try:
+        fit(rows, 12, 4)
+        assert len(context.statusTracker().getJobIdsForGroup("small")) < 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("categories", [3, 400])  # fewer and more combinations of codes than rows
+def test_many_tasks_grow_the_same_trees_as_one(spark, monkeypatch, categories):
+    rows = spark.range(6000).selectExpr("id", "double(hash(id) % 900) x", f"'k' || hash(id, 2) % {categories} c",
+                                        "double(hash(id, 1) % 1000 + hash(id) % 900) y").cache()
+    alone = predictions(fit(rows, 3, 3), rows)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 50)
+    assert predictions(fit(rows, 3, 3), rows) == pytest.approx(alone)
+
+
+def test_combinations_count_as_often_as_they_occur():
+    draw = np.random.default_rng(2)
+    codes = [draw.integers(0, 6, 3000).astype(np.uint8), draw.integers(0, 5, 3000).astype(np.int32)]
+    y = draw.integers(0, 50, 3000) + 9.0 * codes[0] * codes[1]
+    cells, at = np.unique(np.ravel_multi_index(codes, [6, 5]), return_inverse=True)
+    summed = ([c.astype(k.dtype) for c, k in zip(np.unravel_index(cells, [6, 5]), codes)],
+              np.bincount(at).astype(float), np.bincount(at, y))
+    each, together = (list(boosting._boost_in_task([block], [6, 5], 4, 3, 0.1)) for block in ((codes, None, y), summed))
+    for (weight, tree), (other_weight, other) in zip(each, together, strict=True):
+        assert weight == other_weight and tree.splits == other.splits and tree.leaves == pytest.approx(other.leaves)
