@@ -36,3 +36,17 @@ def test_quoted_line_breaks_at_any_place(spark, tmp_path, piece, end):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == dict(rows)
+
+
+def test_lines_without_quoted_breaks_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('Id,Neighborhood\n1,"x, y"\n2,z\n')
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = tables.read_csv_records(spark, str(tmp_path))
+        records.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {(r.record, r.is_first) for r in records.collect()} == {
+            ("Id,Neighborhood", True), ('1,"x, y"', False), ("2,z", False)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
