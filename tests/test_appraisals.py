@@ -41,6 +41,16 @@ def test_most_similar_equals_comparing_all_pairs(spark, monkeypatch, k, cell_poi
     assert {(r.probe, r.id, r["rank"]) for r in got} == direct(probes, points, k)
 
 
+def test_cells_out_of_reach_are_dropped_before_probes_are_compared(spark):
+    probes = spark.createDataFrame([(1, "a", 0.0, 0, 2.0), (2, "a", 0.0, 0, None)],
+                                   "probe int, key string, _x double, around int, bound double")
+    cells = spark.createDataFrame([("a", 0, c, 9, c + 0.0, c + 0.5) for c in range(5)],
+                                  "key string, around int, cell int, n int, least_x double, most_x double")
+    got = similar._within_reach(probes, cells, ["key"], ["x"]).collect()
+    assert sorted((r.probe, r.cell) for r in got) == [(1, 0), (1, 1), (1, 2), *((2, c) for c in range(5))]
+    assert all((r.nearest, r.farthest) == (r.cell, r.cell + 0.5) for r in got)
+
+
 def test_most_similar_without_points(spark):
     rows = spark.createDataFrame([(1, "a", 1.0, 1.0, 1.0)], POINTS)
     none = rows.where("false")
